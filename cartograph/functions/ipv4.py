@@ -139,3 +139,37 @@ def register_sql_functions(spark: SparkSession) -> None:
         "CREATE OR REPLACE TEMPORARY FUNCTION cidr_bounds(network STRING) RETURNS ARRAY<BIGINT> RETURN "
         + CIDR_BOUNDS_SQL_BODY
     )
+
+
+# The same rules for DuckDB, used by reference SQL in tests.  ``{x}`` is the
+# column; TRY_CAST keeps rows that fail the pattern from raising.
+IPV4_NUMBER_DUCKDB = (
+    "(CASE WHEN regexp_matches({x}, '^[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}$')"
+    " AND TRY_CAST(split_part({x}, '.', 1) AS BIGINT) <= 255 AND TRY_CAST(split_part({x}, '.', 2) AS BIGINT) <= 255"
+    " AND TRY_CAST(split_part({x}, '.', 3) AS BIGINT) <= 255 AND TRY_CAST(split_part({x}, '.', 4) AS BIGINT) <= 255"
+    " THEN TRY_CAST(split_part({x}, '.', 1) AS BIGINT) * 16777216 + TRY_CAST(split_part({x}, '.', 2) AS BIGINT) * 65536"
+    " + TRY_CAST(split_part({x}, '.', 3) AS BIGINT) * 256 + TRY_CAST(split_part({x}, '.', 4) AS BIGINT) END)"
+)
+
+_CIDR_OK_DUCKDB = (
+    "(regexp_matches({x}, '^[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}/[0-9]{{1,2}}$')"
+    " AND " + IPV4_NUMBER_DUCKDB.replace("{x}", "split_part({x}, '/', 1)") + " IS NOT NULL"
+    " AND TRY_CAST(split_part({x}, '/', 2) AS INT) <= 32)"
+)
+_CIDR_NET_DUCKDB = (
+    "(" + IPV4_NUMBER_DUCKDB.replace("{x}", "split_part({x}, '/', 1)")
+    + " - " + IPV4_NUMBER_DUCKDB.replace("{x}", "split_part({x}, '/', 1)")
+    + " % (1::BIGINT << (32 - TRY_CAST(split_part({x}, '/', 2) AS INT))))"
+)
+_CIDR_SIZE_DUCKDB = "(1::BIGINT << (32 - TRY_CAST(split_part({x}, '/', 2) AS INT)))"
+CIDR_PREFIX_DUCKDB = "(CASE WHEN " + _CIDR_OK_DUCKDB + " THEN TRY_CAST(split_part({x}, '/', 2) AS INT) END)"
+CIDR_START_DUCKDB = "(CASE WHEN " + _CIDR_OK_DUCKDB + " THEN " + _CIDR_NET_DUCKDB + " END)"
+CIDR_END_DUCKDB = "(CASE WHEN " + _CIDR_OK_DUCKDB + " THEN " + _CIDR_NET_DUCKDB + " + " + _CIDR_SIZE_DUCKDB + " - 1 END)"
+CIDR_HOSTS_START_DUCKDB = (
+    "(CASE WHEN " + _CIDR_OK_DUCKDB + " AND TRY_CAST(split_part({x}, '/', 2) AS INT) <= 30 THEN "
+    + _CIDR_NET_DUCKDB + " + 1 END)"
+)
+CIDR_HOSTS_END_DUCKDB = (
+    "(CASE WHEN " + _CIDR_OK_DUCKDB + " AND TRY_CAST(split_part({x}, '/', 2) AS INT) <= 30 THEN "
+    + _CIDR_NET_DUCKDB + " + " + _CIDR_SIZE_DUCKDB + " - 2 END)"
+)

@@ -130,3 +130,23 @@ def event_date_columns(line) -> list[Column]:
         d.alias("event_day"),
         calendar_date(y, m, d).alias("purchase_date"),
     ]
+
+
+# The same rules for DuckDB (RE2 has no possessive quantifiers; its matching
+# does not backtrack).  ``{x}`` is the column.
+PRICE_DUCKDB = (
+    "(CASE WHEN regexp_matches({x}, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')"
+    " THEN TRY_CAST(trim({x}, ' \t\n\r\f') AS DECIMAL(12,2)) END)"
+)
+TIMESTAMP_DUCKDB = (
+    "(CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?$')"
+    " AND TRY_CAST(substr({x}, 12, 2) AS INT) <= 23 AND TRY_CAST(substr({x}, 15, 2) AS INT) <= 59"
+    " AND coalesce(TRY_CAST(substr({x}, 18, 2) AS INT), 0) <= 59"
+    " THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END)"
+)
+CSV_FIELDS_DUCKDB = "regexp_extract_all(',' || {x}, ',(\"(?:[^\"]|\"\")*(?:\"|$)|[^,]*)', 1)"
+FIELD_TEXT_DUCKDB = (
+    "NULLIF(CASE WHEN starts_with({x}, '\"') THEN replace(regexp_extract({x}, '^\"((?:[^\"]|\"\")*)\"?$', 1), '\"\"', '\"')"
+    " ELSE {x} END, '')"
+)
+DATE_PARTS_DUCKDB = "regexp_extract({x}, '^([0-9]+)[^0-9]([0-9]+)[^0-9]([0-9]+)[^0-9]', {i})"

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from cartograph.functions import parse_price, parse_timestamp
 from cartograph.operators.ranking import rank_within, top_k, top_k_per_group
 
-PRODUCT_ORDER = [F.col("purchase_count").desc(), F.col("product_name").asc()]
+
+
+def _product_order():
+    return [F.col("purchase_count").desc(), F.col("product_name").asc()]
 
 
 def category_counts(purchases: DataFrame) -> DataFrame:
@@ -45,12 +48,12 @@ def product_counts(purchases: DataFrame, count_col: str | None = None) -> DataFr
 
 def product_ranks(counts: DataFrame) -> DataFrame:
     """Each product's 1-based position in its category by count, then name."""
-    return rank_within(counts, ["product_category"], PRODUCT_ORDER, "product_rank")
+    return rank_within(counts, ["product_category"], _product_order(), "product_rank")
 
 
 def top_products_per_category(counts: DataFrame, k: int = 2, keep_rank: bool = False) -> DataFrame:
     """The k most purchased products of every category; ties never add rows."""
-    top = top_k_per_group(counts, ["product_category"], PRODUCT_ORDER, k, "product_rank")
+    top = top_k_per_group(counts, ["product_category"], _product_order(), k, "product_rank")
     cols = ["product_category", "product_name", "purchase_count"] + (["product_rank"] if keep_rank else [])
     return top.select(*cols)
 
@@ -87,7 +90,7 @@ def category_price_stats(purchases: DataFrame) -> DataFrame:
         F.count("price").alias("priced_count"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("avg_price"),
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
     )
 
 
