@@ -117,6 +117,12 @@ def line_fields_as_text(line) -> list[Column]:
     ]
 
 
+def event_date(line) -> Column:
+    """The calendar date named by the start of a raw line's third field, or null."""
+    y, m, d = date_parts(field_text(F.get(csv_fields(line), 2)))
+    return calendar_date(y, m, d)
+
+
 def event_date_columns(line) -> list[Column]:
     """``event_year``, ``event_month``, ``event_day`` and ``purchase_date`` of a raw line.
 

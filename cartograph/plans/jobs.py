@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartograph import config
 from cartograph.functions import (
@@ -339,3 +340,199 @@ def materialize_table(spark: SparkSession, data_dir: str, mode: str = "overwrite
     tables.drop_table(spark, f"staging_{suffix}")
     return spark.table(table)
 
+
+
+# --- exports --------------------------------------------------------------------------------
+
+def export_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the top-products report to a folder twice (the second run replaces); read it back."""
+    counts = reports.product_counts(shop_tables(spark, data_dir).purchases)
+    report = reports.top_products_per_category(counts)
+    path = path or config.scratch_dir(spark, "export_csv")
+    files.write_report(report, path)
+    files.write_report(report, path)
+    schema = T.StructType([
+        T.StructField("product_category", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("purchase_count", T.LongType()),
+    ])
+    return files.read_report(spark, path, schema)
+
+
+def export_report_jdbc(report: DataFrame, keys: list[str], url: str, table: str,
+                       properties: dict[str, str] | None = None) -> None:
+    """Check the report against the target's rules, then replace the target's rows."""
+    from cartograph.sinks.checks import assert_exportable
+    from cartograph.sinks.jdbc import write_jdbc
+
+    assert_exportable(report, keys)
+    write_jdbc(report, url, table, "overwrite", properties)
+
+
+def read_target(spark: SparkSession, url: str, table: str, columns: list[str],
+                properties: dict[str, str] | None = None) -> DataFrame:
+    """A relational table read back with the report's column names."""
+    from cartograph.sinks.jdbc import read_jdbc
+
+    target = read_jdbc(spark, url, table, properties)
+    return target.select(*[F.col(c).alias(n) for c, n in zip(target.columns, columns)])
+
+
+def export_top_countries_jdbc(spark: SparkSession, data_dir: str, url: str, table: str,
+                              properties: dict[str, str] | None = None) -> DataFrame:
+    """Export the top-countries report twice into an existing keyed table; return the table."""
+    spend = enrich.country_spend(enrich.purchases_with_country(
+        shop_tables(spark, data_dir).purchases, _ranges(spark, data_dir)))
+    report = enrich.top_countries_by_spend(spend).checkpoint()
+    for _ in range(2):
+        export_report_jdbc(report, ["country_name"], url, table, properties)
+    return read_target(spark, url, table, ["country_name", "money_spending"], properties)
+
+
+def export_category_folder_jdbc(spark: SparkSession, data_dir: str, url: str, table: str,
+                                properties: dict[str, str] | None = None) -> DataFrame:
+    """Write the top-categories folder, bulk-load it twice into an existing table; return the table."""
+    from cartograph.sinks.jdbc import export_directory
+
+    path = config.scratch_dir(spark, "top_categories_folder")
+    files.write_report(reports.top_categories(shop_tables(spark, data_dir).purchases), path)
+    schema = T.StructType([T.StructField("product_category", T.StringType()),
+                           T.StructField("purchase_count", T.LongType())])
+    for _ in range(2):
+        export_directory(spark, path, schema, url, table, properties)
+    return read_target(spark, url, table, ["product_category", "purchase_count"], properties)
+
+
+# --- stored daily tables --------------------------------------------------------------------
+
+def stored_daily_country_spend(spark: SparkSession, purchases: DataFrame, ranges: DataFrame,
+                               path: str) -> DataFrame:
+    """Write daily country spend partitioned by purchase_date; return it read back."""
+    from cartograph.plans.maintenance import write_day_partitions
+
+    write_day_partitions(enrich.daily_country_spend(enrich.located_purchases(purchases, ranges)), path)
+    return spark.read.parquet(path).select("purchase_date", "country_name", "purchase_count", "money_spending")
+
+
+def backfill_day_spend(spark: SparkSession, purchases: DataFrame, ranges: DataFrame, path: str,
+                       day) -> DataFrame:
+    """Recompute one day of stored daily country spend in place; return the whole table."""
+    from cartograph.plans.maintenance import backfill_day
+
+    backfill_day(enrich.daily_country_spend(enrich.located_purchases(
+        purchases.where(F.col("purchase_date") == F.lit(day)), ranges)), path, day)
+    return spark.read.parquet(path).select("purchase_date", "country_name", "purchase_count", "money_spending")
+
+
+def upsert_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every landed day's product counts, then merge the last three days again.
+
+    The second merge of a day replaces its share, so totals count each day once.
+    """
+    from cartograph.plans.maintenance import merge_day_counts, running_totals
+
+    purchases = shop_tables(spark, data_dir).purchases
+    days = [r[0] for r in purchases.select("purchase_date").where(F.col("purchase_date").isNotNull())
+            .distinct().orderBy("purchase_date").collect()]
+    store = config.scratch_dir(spark, "product_count_store")
+    for day in days:
+        merge_day_counts(purchases, store, [day])
+    merge_day_counts(purchases, store, days[-3:])
+    return running_totals(spark, store)
+
+
+# --- synthetic load and fitted models -------------------------------------------------------
+
+def fit_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartograph.functions import parse_price
+    from cartograph.operators.fitting import fit_truncated_normal, price_statistics
+
+    prices = shop_tables(spark, data_dir).purchases.select(parse_price("product_price").alias("p"))
+    n, s1, s2 = price_statistics(prices, "p", 99.0, 9999.99)
+    mu, sigma = fit_truncated_normal(n, s1, s2, 99.0, 9999.99) if n else (None, None)
+    return spark.createDataFrame([(n, mu, sigma)], "n bigint, mu double, sigma double")
+
+
+def fit_purchase_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartograph.functions import parse_timestamp
+    from cartograph.operators.fitting import fit_floored_normal, value_counts
+
+    ts = shop_tables(spark, data_dir).purchases.select(parse_timestamp("purchase_timestamp").alias("t"))
+    times = ts.where(F.col("t").isNotNull()).select(F.hour("t").alias("hour"), F.minute("t").alias("minute"))
+    times = times.checkpoint()
+    rows = []
+    for field, upper in (("hour", 24), ("minute", 60)):
+        counts = value_counts(times, field)
+        mu, sigma = fit_floored_normal(counts, upper) if counts else (None, None)
+        rows.append((field, sum(counts.values()), mu, sigma))
+    return spark.createDataFrame(rows, "field string, n bigint, mu double, sigma double")
+
+
+def _load_size(spark: SparkSession, data_dir: str) -> int:
+    """Synthetic rows per run: 100 per block row, so the load grows with the block table."""
+    return 100 * shop_tables(spark, data_dir).blocks.count()
+
+
+def synthetic_purchases(spark: SparkSession, data_dir: str, seed: int = 2019) -> DataFrame:
+    from cartograph.operators.synthetic import synthesize_purchases
+
+    return synthesize_purchases(spark, _load_size(spark, data_dir), shop_tables(spark, data_dir).blocks, seed)
+
+
+def sampled_client_ips(spark: SparkSession, data_dir: str, seed: int = 2019) -> DataFrame:
+    from cartograph.operators.synthetic import sampled_client_ips as sample
+
+    return sample(spark, _load_size(spark, data_dir), shop_tables(spark, data_dir).blocks, seed)
+
+
+def calibrated_synthetic_purchases(spark: SparkSession, data_dir: str, seed: int = 2019) -> DataFrame:
+    """As many synthetic purchases as landed ones, following the observed mix and fitted models."""
+    from cartograph.operators.synthetic import calibrated_purchases
+
+    t = shop_tables(spark, data_dir)
+    price = fit_price_distribution(spark, data_dir).first()
+    times = {r["field"]: (r["mu"], r["sigma"]) for r in fit_purchase_time_profile(spark, data_dir).collect()}
+    pairs = reports.product_counts(t.purchases)
+    return calibrated_purchases(spark, t.purchases.count(), pairs, t.blocks, seed, (price["mu"], price["sigma"]),
+                                times["hour"], times["minute"])
+
+
+# --- the nightly command --------------------------------------------------------------------
+
+NIGHTLY_COLUMNS = ["report", "product_category", "product_name", "country_name", "purchase_count", "money_spending"]
+
+
+def nightly_report_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three reports over one set of inputs, each with the shared column layout."""
+    from cartograph.schemas import MONEY
+
+    t = shop_tables(spark, data_dir)
+    counts = reports.product_counts(t.purchases)
+    spend = enrich.country_spend(enrich.purchases_with_country(t.purchases, _ranges(spark, data_dir)))
+    null_text, null_count, null_money = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast(MONEY)
+    return {
+        "categories": reports.top_categories(t.purchases).select(
+            F.lit("categories").alias("report"), "product_category", null_text.alias("product_name"),
+            null_text.alias("country_name"), "purchase_count", null_money.alias("money_spending")),
+        "products": reports.top_products_per_category(counts).select(
+            F.lit("products").alias("report"), "product_category", "product_name",
+            null_text.alias("country_name"), "purchase_count", null_money.alias("money_spending")),
+        "countries": enrich.top_countries_by_spend(spend).select(
+            F.lit("countries").alias("report"), null_text.alias("product_category"), null_text.alias("product_name"),
+            "country_name", null_count.alias("purchase_count"), "money_spending"),
+    }
+
+
+def nightly_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the three reports, write each to its own folder, and return their union."""
+    out = out or config.scratch_dir(spark, "nightly")
+    frames = nightly_report_frames(spark, data_dir)
+    layout = {
+        "categories": ["product_category", "purchase_count"],
+        "products": ["product_category", "product_name", "purchase_count"],
+        "countries": ["country_name", "money_spending"],
+    }
+    for name, frame in frames.items():
+        files.write_report(frame.select(*layout[name]), f"{out}/{name}")
+    union = frames["categories"].unionByName(frames["products"]).unionByName(frames["countries"])
+    return union.select(*NIGHTLY_COLUMNS)
