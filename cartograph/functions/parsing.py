@@ -58,8 +58,8 @@ def parse_price(text) -> Column:
     Values needing more than ten integer digits are null.
     """
     text = _col(text)
-    stripped = F.regexp_replace(text, r"^\s+|\s+\z", "")
-    return F.when(text.rlike(PRICE_PATTERN), stripped.try_cast(PRICE))
+    # The pattern admits exactly the numbers wanted; the cast trims the white space itself.
+    return F.when(text.rlike(PRICE_PATTERN), text.try_cast(PRICE))
 
 
 def parse_timestamp(text) -> Column:

@@ -176,7 +176,8 @@ def country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_countries_by_spend(spark: SparkSession, data_dir: str, k: int = 10, hosts_only: bool = True) -> DataFrame:
     """Flagship report: store lookup and enriched purchases, rank countries, write the report."""
     spend = enrich.country_spend(stored_purchases_with_country(spark, data_dir, hosts_only))
-    report = enrich.top_countries_by_spend(spend, k)
+    # k rows: checkpointed so the report is computed once for the folder and the caller.
+    report = enrich.top_countries_by_spend(spend, k).checkpoint()
     path = config.scratch_dir(spark, "top_countries_by_spend")
     files.write_report(report, path)
     return report

@@ -257,8 +257,13 @@ WHERE hour IS NOT NULL GROUP BY hour"""
 
 DEDUPED_EVENTS_SQL = f"SELECT {_FIELDS}, purchase_date, count(*)::BIGINT AS copies FROM purchase_events GROUP BY ALL"
 
-_PARSED_FEED = f"""f AS (SELECT value, {CSV_FIELDS_DUCKDB.format(x='value')} AS flds FROM event_feed),
-t AS (SELECT value, len(flds) AS n,
+def parsed_feed_cte(where: str = "TRUE") -> str:
+    """CTEs ``f``, ``t`` and ``parsed``: feed lines split into fields, price and time parsed."""
+    return _PARSED_FEED.replace("FROM event_feed)", f"FROM event_feed WHERE {where})", 1)
+
+
+_PARSED_FEED = f"""f AS (SELECT value, arrived_at, sink_file, {CSV_FIELDS_DUCKDB.format(x='value')} AS flds FROM event_feed),
+t AS (SELECT value, arrived_at, sink_file, len(flds) AS n,
   {FIELD_TEXT_DUCKDB.format(x='flds[1]')} AS f1, {FIELD_TEXT_DUCKDB.format(x='flds[2]')} AS f2,
   {FIELD_TEXT_DUCKDB.format(x='flds[3]')} AS f3, {FIELD_TEXT_DUCKDB.format(x='flds[4]')} AS f4,
   {FIELD_TEXT_DUCKDB.format(x='flds[5]')} AS f5 FROM f),
@@ -300,3 +305,17 @@ UNION ALL SELECT product_category, product_name, purchase_count, 'null_key' FROM
 UNION ALL SELECT c.product_category, c.product_name, c.purchase_count, 'duplicate_key' FROM c JOIN d USING (product_category, product_name)
 UNION ALL SELECT product_category, product_name, purchase_count, 'count_out_of_range' FROM c
   WHERE purchase_count > 2147483647 OR purchase_count < 0"""
+
+UPSERTED_PRODUCT_COUNTS_SQL = """
+SELECT product_category, product_name, count(*)::BIGINT AS purchase_count, max(purchase_date) AS last_date
+FROM purchase_events
+WHERE purchase_date IS NOT NULL AND product_category IS NOT NULL AND product_name IS NOT NULL
+GROUP BY product_category, product_name"""
+
+NIGHTLY_REPORTS_SQL = f"""
+SELECT 'categories' AS report, product_category, NULL::VARCHAR AS product_name, NULL::VARCHAR AS country_name,
+  purchase_count, NULL::DECIMAL(22,2) AS money_spending FROM ({TOP_CATEGORIES_SQL})
+UNION ALL
+SELECT 'products', product_category, product_name, NULL, purchase_count, NULL FROM ({TOP_PRODUCTS_SQL})
+UNION ALL
+SELECT 'countries', NULL, NULL, country_name, NULL, money_spending FROM ({TOP_COUNTRIES_SQL})"""
