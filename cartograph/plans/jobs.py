@@ -37,18 +37,19 @@ def _ranges(spark: SparkSession, data_dir: str, hosts_only: bool = True) -> Data
 
 def stored_country_ranges(spark: SparkSession, blocks: DataFrame, locations: DataFrame,
                           hosts_only: bool = True, name: str = "country_ranges") -> DataFrame:
-    """Build the lookup through a staging table of raw bounds, store it clustered by start.
+    """Build the lookup through a staging table of raw bounds and store it as table ``name``.
 
-    The staging table is dropped afterwards; the stored lookup is returned.
+    The stored rows are range-partitioned and sorted by start address; an
+    earlier table of that name is replaced and the staging table is dropped.
     """
     root = config.scratch_dir(spark, name)
-    staging = f"{name}_bounds_{root.rsplit('-', 1)[-1]}"
+    staging = f"{name}_bounds_staging"
     tables.store_table(lookup.cidr_ranges(blocks, hosts_only), staging, f"{root}/staging")
-    ranges = lookup.country_ranges(spark.table(staging).select(
-        F.col("network"), F.col("geoname_id")), locations, hosts_only)
-    files.write_clustered_parquet(ranges, f"{root}/lookup", "start_ip")
+    ranges = lookup.country_ranges(spark.table(staging), locations, hosts_only)
+    clustered = ranges.repartitionByRange("start_ip").sortWithinPartitions("start_ip")
+    tables.store_table(clustered, name, f"{root}/lookup")
     tables.drop_table(spark, staging)
-    return spark.read.parquet(f"{root}/lookup")
+    return spark.table(name)
 
 
 # --- addresses and lookup -------------------------------------------------------------------
@@ -155,9 +156,8 @@ def stored_purchases_with_country(spark: SparkSession, data_dir: str, hosts_only
     t = shop_tables(spark, data_dir)
     ranges = stored_country_ranges(spark, t.blocks, t.locations, hosts_only)
     root = config.scratch_dir(spark, "purchases_with_country")
-    table = f"purchases_with_country_{root.rsplit('-', 1)[-1]}"
-    tables.store_table(enrich.purchases_with_country(t.purchases, ranges), table, root)
-    return spark.table(table)
+    tables.store_table(enrich.purchases_with_country(t.purchases, ranges), "purchases_with_country", root)
+    return spark.table("purchases_with_country")
 
 
 def purchases_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +199,10 @@ def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per country and day, stored partitioned by purchase_date and read back."""
     t = shop_tables(spark, data_dir)
-    located = enrich.located_purchases(t.purchases, _ranges(spark, data_dir))
-    return enrich.daily_country_spend(located)
+    return stored_daily_country_spend(spark, t.purchases, _ranges(spark, data_dir),
+                                      config.scratch_dir(spark, "daily_country_spend"))
 
 
 def approx_distinct_clients_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +222,11 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    report = reports.top_categories(shop_tables(spark, data_dir).purchases, k)
+    """The top-k categories, checked against the target's rules and written as a report folder."""
+    from cartograph.sinks.checks import assert_exportable
+
+    report = reports.top_categories(shop_tables(spark, data_dir).purchases, k).checkpoint()
+    assert_exportable(report, ["product_category"])
     files.write_report(report, config.scratch_dir(spark, "top_categories"))
     return report
 
