@@ -173,3 +173,47 @@ CIDR_HOSTS_END_DUCKDB = (
     "(CASE WHEN " + _CIDR_OK_DUCKDB + " AND TRY_CAST(split_part({x}, '/', 2) AS INT) <= 30 THEN "
     + _CIDR_NET_DUCKDB + " + " + _CIDR_SIZE_DUCKDB + " - 2 END)"
 )
+
+
+def with_ipv4_number(df, source: str, name: str):
+    """Add column ``name``, the number of the address in ``source`` (see ``ipv4_number``).
+
+    The octets are split once in their own projection; Catalyst keeps that
+    projection separate because its result is used eight times.
+    """
+    octets = f"_{name}_octets"
+    staged = df.withColumn(octets, F.split(F.col(source), r"\."))
+    parts = [F.get(F.col(octets), i).try_cast("bigint") for i in range(4)]
+    in_range = (parts[0] <= 255) & (parts[1] <= 255) & (parts[2] <= 255) & (parts[3] <= 255)
+    value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
+    return staged.withColumn(name, F.when(F.col(source).rlike(IPV4_PATTERN) & in_range, value)).drop(octets)
+
+
+def with_cidr_bounds(df, network: str = "network", hosts_only: bool = True, start: str = "start_ip",
+                     end: str = "end_ip", prefix: str | None = None):
+    """Add the numeric first and last address (and optionally the prefix) of a CIDR column.
+
+    Same rules as ``cidr_start`` and ``cidr_end``, computed in stages so the
+    address is parsed once per row.
+    """
+    tmp = f"_{start}_cidr"
+    staged = df.withColumn(f"{tmp}_addr", F.regexp_extract(F.col(network), CIDR_PATTERN, 1)).withColumn(
+        f"{tmp}_len", F.regexp_extract(F.col(network), CIDR_PATTERN, 2).try_cast("int")
+    )
+    staged = with_ipv4_number(staged, f"{tmp}_addr", f"{tmp}_num")
+    length = F.col(f"{tmp}_len")
+    valid = F.col(f"{tmp}_num").isNotNull() & length.between(0, 32)
+    staged = staged.withColumn(
+        f"{tmp}_size", F.when(valid, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(32) - length))
+    )
+    size = F.col(f"{tmp}_size")
+    staged = staged.withColumn(f"{tmp}_net", F.col(f"{tmp}_num") - F.pmod(F.col(f"{tmp}_num"), size))
+    net = F.col(f"{tmp}_net")
+    if hosts_only:
+        has_hosts = size.isNotNull() & (length <= 30)
+        staged = staged.withColumn(start, F.when(has_hosts, net + 1)).withColumn(end, F.when(has_hosts, net + size - 2))
+    else:
+        staged = staged.withColumn(start, net).withColumn(end, net + size - 1)
+    if prefix:
+        staged = staged.withColumn(prefix, F.when(size.isNotNull(), length))
+    return staged.drop(f"{tmp}_addr", f"{tmp}_len", f"{tmp}_num", f"{tmp}_size", f"{tmp}_net")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartograph.functions import cidr_end, cidr_prefix, cidr_start, has_host_bits, ipv4_number, is_named, parse_price
-from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_join, with_number_barrier
+from cartograph.functions import is_named, parse_price
+from cartograph.functions.ipv4 import CIDR_PATTERN, with_cidr_bounds, with_ipv4_number
+from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_join
+from cartograph.plans.enrich import numbered_purchases
 from cartograph.operators.sizing import bounded_broadcast
 
 LOCATION_BROADCAST_MAX_ROWS = 1_000_000
@@ -16,13 +18,8 @@ BLOCK_COLUMNS = ["network", "geoname_id", "registered_country_geoname_id", "repr
 
 def whole_blocks(blocks: DataFrame, *extra: str) -> DataFrame:
     """Valid blocks with whole-block bounds (/31 and /32 included) and prefix length."""
-    return blocks.select(
-        "network",
-        *extra,
-        cidr_prefix("network").alias("prefix"),
-        cidr_start("network", hosts_only=False).alias("start_ip"),
-        cidr_end("network", hosts_only=False).alias("end_ip"),
-    ).where(F.col("start_ip").isNotNull())
+    bounds = with_cidr_bounds(blocks.select("network", *extra), "network", False, prefix="prefix")
+    return bounds.select("network", *extra, "prefix", "start_ip", "end_ip").where(F.col("start_ip").isNotNull())
 
 
 def block_address_counts(whole_ranges: DataFrame) -> DataFrame:
@@ -41,7 +38,7 @@ def block_quality_report(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     locs = bounded_broadcast(
         locations.select("geoname_id", is_named("country_name").alias("_named")), LOCATION_BROADCAST_MAX_ROWS
     )
-    valid = cidr_start("network", hosts_only=False).isNotNull()
+    valid = F.col("start_ip").isNotNull()
     bounds = whole_blocks(blocks).select("start_ip", "end_ip").distinct()
     overlapped = overlapping_pairs(bounds, ["start_ip", "end_ip"])
     in_overlap = (
@@ -50,18 +47,18 @@ def block_quality_report(blocks: DataFrame, locations: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_overlaps", F.lit(True))
     )
+    bounded = with_cidr_bounds(blocks.select(*BLOCK_COLUMNS), "network", False)
+    addressed = with_ipv4_number(
+        bounded.withColumn("_addr", F.regexp_extract("network", CIDR_PATTERN, 1)), "_addr", "_addr_num"
+    )
     rows = (
-        blocks.select(
-            *BLOCK_COLUMNS,
-            cidr_start("network", hosts_only=False).alias("start_ip"),
-            cidr_end("network", hosts_only=False).alias("end_ip"),
-        )
+        addressed.withColumn("_host_bits", F.col("start_ip").isNotNull() & (F.col("_addr_num") != F.col("start_ip")))
         .join(locs, "geoname_id", "left")
         .join(in_overlap, ["start_ip", "end_ip"], "left")
     )
     per_row = rows.agg(
         F.count(F.when(~valid, 1)).alias("invalid_network"),
-        F.count(F.when(has_host_bits("network"), 1)).alias("host_bits_set"),
+        F.count(F.when(F.col("_host_bits"), 1)).alias("host_bits_set"),
         F.count(F.when(F.col("geoname_id").isNull(), 1)).alias("null_location"),
         F.count(F.when(F.col("geoname_id").isNotNull() & F.col("_named").isNull(), 1)).alias("unknown_location"),
         F.count(F.when(F.col("_named") == F.lit(False), 1)).alias("blank_country"),
@@ -85,7 +82,7 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     in no block get nulls.
     """
     numbers = (
-        with_number_barrier(purchases.select("client_ip"), ipv4_number("client_ip"), "client_ip_number")
+        with_ipv4_number(purchases.select("client_ip"), "client_ip", "client_ip_number")
         .select("client_ip_number")
         .where(F.col("client_ip_number").isNotNull())
         .distinct()
@@ -108,8 +105,7 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def proxy_purchases(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Rows and spend of purchases inside anonymous-proxy or satellite blocks; both kinds listed."""
-    pts = with_number_barrier(purchases.select("product_price", "client_ip"), ipv4_number("client_ip"),
-                              "client_ip_number")
+    pts = numbered_purchases(purchases, ["product_price", "client_ip"])
     flagged = whole_blocks(blocks, "is_anonymous_proxy", "is_satellite_provider").where(
         (F.col("is_anonymous_proxy") == 1) | (F.col("is_satellite_provider") == 1)
     )

@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartograph.functions import ipv4_number, parse_price
+from cartograph.functions import parse_price
 from cartograph.functions.money import cents, mean_of_cents, round_money
-from cartograph.operators.ranges import RangePlan, plan_ranges, range_join, range_lookup, with_number_barrier
+from cartograph.functions.ipv4 import with_ipv4_number
+from cartograph.operators.ranges import RangePlan, plan_ranges, range_join, range_lookup
 from cartograph.operators.ranking import top_k, top_k_per_group
 from cartograph.schemas import PURCHASE_FIELDS
 
 
 def purchases_with_ip_number(purchases: DataFrame) -> DataFrame:
     """All purchase columns plus ``client_ip_number`` (null unless a clean IPv4 address)."""
-    return purchases.withColumn("client_ip_number", ipv4_number("client_ip"))
+    return with_ipv4_number(purchases, "client_ip", "client_ip_number")
 
 
 def numbered_purchases(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Purchases with the address number computed once, behind a filter barrier."""
     cols = columns or purchases.columns
-    return with_number_barrier(purchases.select(*cols), ipv4_number("client_ip"), "client_ip_number")
+    staged = with_ipv4_number(purchases.select(*cols), "client_ip", "_client_ip_number")
+    # The one-element explode is a barrier: inferred not-null filters from a
+    # later join cannot be pushed beneath it, so the parse is not repeated.
+    return staged.select(*cols, F.explode(F.array("_client_ip_number")).alias("client_ip_number"))
 
 
 def located_purchases(purchases: DataFrame, ranges: DataFrame, columns: list[str] | None = None,
@@ -44,7 +48,7 @@ def purchases_with_country(purchases: DataFrame, ranges: DataFrame) -> DataFrame
 
 def purchases_with_one_country(purchases: DataFrame, ranges: DataFrame, default=None) -> DataFrame:
     """Every purchase once, with the country of the narrowest range holding its address."""
-    pts = purchases_with_ip_number(purchases.select(*PURCHASE_FIELDS))
+    pts = with_ipv4_number(purchases.select(*PURCHASE_FIELDS), "client_ip", "client_ip_number")
     return range_lookup(pts, ranges, "client_ip_number", "country_name", default=default)
 
 
@@ -140,7 +144,8 @@ def distinct_clients_per_country(enriched_numbers: DataFrame, lg_k: int = 14) ->
 
 def top_client_ips(purchases: DataFrame, k: int = 20) -> DataFrame:
     """The k addresses with most purchases (spellings merged), with products and spend."""
-    pts = numbered_purchases(purchases, ["product_name", "product_price", "client_ip"])
+    pts = with_ipv4_number(purchases.select("product_name", "product_price", "client_ip"), "client_ip",
+                           "client_ip_number")
     per_ip = pts.where(F.col("client_ip_number").isNotNull()).groupBy("client_ip_number").agg(
         F.count(F.lit(1)).alias("purchase_count"),
         F.count_distinct("product_name").alias("distinct_products"),

@@ -279,10 +279,11 @@ def top_categories_for_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed days without repeats, with a copy count; return the rewritten table."""
     from cartograph.operators.dedupe import collapse_copies
+    from cartograph.plans.maintenance import write_day_partitions
 
     deduped = collapse_copies(shop_tables(spark, data_dir).purchases)
     path = config.scratch_dir(spark, "deduped_purchases")
-    deduped.write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+    write_day_partitions(deduped, path)
     return spark.read.parquet(path).select(*PURCHASE_FIELDS, "purchase_date", "copies")
 
 

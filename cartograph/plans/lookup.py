@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartograph.functions import cidr_end, cidr_start, is_named
+from cartograph.functions import is_named
+from cartograph.functions.ipv4 import with_cidr_bounds
 from cartograph.operators.sizing import bounded_broadcast
 
 # The location table has one row per place; it is broadcast only below this.
@@ -18,12 +19,7 @@ def cidr_ranges(blocks: DataFrame, hosts_only: bool = True) -> DataFrame:
     Invalid networks (IPv6 included) get null bounds; with ``hosts_only`` the
     network and broadcast addresses are excluded and /31 and /32 get null.
     """
-    return blocks.select(
-        "network",
-        "geoname_id",
-        cidr_start("network", hosts_only).alias("start_ip"),
-        cidr_end("network", hosts_only).alias("end_ip"),
-    )
+    return with_cidr_bounds(blocks.select("network", "geoname_id"), "network", hosts_only)
 
 
 def named_locations(locations: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def write_day_partitions(df: DataFrame, path: str, days_only: bool = False) -> N
     With ``days_only`` only the partitions present in ``df`` are replaced
     (dynamic overwrite); other days' files are left untouched.
     """
-    writer = df.write.mode("overwrite").partitionBy("purchase_date")
+    # Rebalance lets adaptive execution merge small days into one file and split a hot day.
+    writer = df.hint("rebalance", "purchase_date").write.mode("overwrite").partitionBy("purchase_date")
     if days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
