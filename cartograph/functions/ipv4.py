@@ -175,18 +175,34 @@ CIDR_HOSTS_END_DUCKDB = (
 )
 
 
+def fenced(df, names: list[str]):
+    """Pass computed columns through a one-element ``explode``.
+
+    Catalyst pushes filters (including the not-null filters it infers from
+    join keys) below projections by inlining the projected expressions; for a
+    parse that is used several times this repeats the whole parse.  A filter
+    on a generated column cannot move below the generator, so the columns are
+    computed once, above which any filter may sit.
+    """
+    keep = [c for c in df.columns if c not in names]
+    packed = df.select(*keep, F.explode(F.array(F.struct(*names))).alias("_fenced"))
+    return packed.select(*keep, *[F.col(f"_fenced.{n}").alias(n) for n in names])
+
+
 def with_ipv4_number(df, source: str, name: str):
     """Add column ``name``, the number of the address in ``source`` (see ``ipv4_number``).
 
-    The octets are split once in their own projection; Catalyst keeps that
-    projection separate because its result is used eight times.
+    The octets are split once in their own projection (Catalyst keeps it
+    separate because its result is used eight times) and the result is fenced
+    so that later filters do not re-inline the parse.
     """
     octets = f"_{name}_octets"
     staged = df.withColumn(octets, F.split(F.col(source), r"\."))
     parts = [F.get(F.col(octets), i).try_cast("bigint") for i in range(4)]
     in_range = (parts[0] <= 255) & (parts[1] <= 255) & (parts[2] <= 255) & (parts[3] <= 255)
     value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return staged.withColumn(name, F.when(F.col(source).rlike(IPV4_PATTERN) & in_range, value)).drop(octets)
+    numbered = staged.withColumn(name, F.when(F.col(source).rlike(IPV4_PATTERN) & in_range, value)).drop(octets)
+    return fenced(numbered, [name])
 
 
 def with_cidr_bounds(df, network: str = "network", hosts_only: bool = True, start: str = "start_ip",
@@ -216,4 +232,5 @@ def with_cidr_bounds(df, network: str = "network", hosts_only: bool = True, star
         staged = staged.withColumn(start, net).withColumn(end, net + size - 1)
     if prefix:
         staged = staged.withColumn(prefix, F.when(size.isNotNull(), length))
-    return staged.drop(f"{tmp}_addr", f"{tmp}_len", f"{tmp}_num", f"{tmp}_size", f"{tmp}_net")
+    staged = staged.drop(f"{tmp}_addr", f"{tmp}_len", f"{tmp}_num", f"{tmp}_size", f"{tmp}_net")
+    return fenced(staged, [start, end] + ([prefix] if prefix else []))

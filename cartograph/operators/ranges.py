@@ -92,16 +92,6 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str = "s
     return joined.select(*cols)
 
 
-def with_number_barrier(df: DataFrame, expr: Column, name: str) -> DataFrame:
-    """Add a computed column that filters cannot be pushed beneath.
-
-    Catalyst infers not-null filters from join keys and pushes them below the
-    projection, inlining the expression a second time.  Computing it through a
-    one-element ``explode`` keeps it computed once, before the join.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def narrowest_match(points: DataFrame, ranges: DataFrame, point: str, value: str,
                     start: str = "start_ip", end: str = "end_ip",
                     plan: RangePlan | None = None) -> DataFrame:

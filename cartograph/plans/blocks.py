@@ -87,7 +87,8 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
         .where(F.col("client_ip_number").isNotNull())
         .distinct()
     )
-    ranges = whole_blocks(blocks, "geoname_id", "is_anonymous_proxy")
+    # Checkpointed: the block ranges are measured once and then joined.
+    ranges = whole_blocks(blocks, "geoname_id", "is_anonymous_proxy").checkpoint()
     matched = range_join(numbers, ranges, "client_ip_number", how="left")
     best = F.min(
         F.struct(
@@ -108,7 +109,7 @@ def proxy_purchases(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     pts = numbered_purchases(purchases, ["product_price", "client_ip"])
     flagged = whole_blocks(blocks, "is_anonymous_proxy", "is_satellite_provider").where(
         (F.col("is_anonymous_proxy") == 1) | (F.col("is_satellite_provider") == 1)
-    )
+    ).checkpoint()
     numbers = pts.select("client_ip_number").where(F.col("client_ip_number").isNotNull()).distinct()
     kinds = range_join(numbers, flagged, "client_ip_number").groupBy("client_ip_number").agg(
         F.max(F.col("is_anonymous_proxy") == 1).alias("_proxy"),

@@ -21,10 +21,7 @@ def purchases_with_ip_number(purchases: DataFrame) -> DataFrame:
 def numbered_purchases(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Purchases with the address number computed once, behind a filter barrier."""
     cols = columns or purchases.columns
-    staged = with_ipv4_number(purchases.select(*cols), "client_ip", "_client_ip_number")
-    # The one-element explode is a barrier: inferred not-null filters from a
-    # later join cannot be pushed beneath it, so the parse is not repeated.
-    return staged.select(*cols, F.explode(F.array("_client_ip_number")).alias("client_ip_number"))
+    return with_ipv4_number(purchases.select(*cols), "client_ip", "client_ip_number")
 
 
 def located_purchases(purchases: DataFrame, ranges: DataFrame, columns: list[str] | None = None,

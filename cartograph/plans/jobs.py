@@ -31,8 +31,9 @@ from cartograph.sources.tables import shop_tables
 
 
 def _ranges(spark: SparkSession, data_dir: str, hosts_only: bool = True) -> DataFrame:
+    """The country lookup, checkpointed: it is measured once and then joined, never rebuilt."""
     t = shop_tables(spark, data_dir)
-    return lookup.country_ranges(t.blocks, t.locations, hosts_only)
+    return lookup.country_ranges(t.blocks, t.locations, hosts_only).checkpoint()
 
 
 def stored_country_ranges(spark: SparkSession, blocks: DataFrame, locations: DataFrame,
