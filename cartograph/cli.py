@@ -1,6 +1,6 @@
 """Command line: run the nightly reports from input locations to report folders and tables.
 
-    spark-submit -m cartograph.cli --data /lake/shop --out /lake/reports \
+    spark-submit --py-files cartograph.zip cartograph/cli.py --data /lake/shop --out /lake/reports \
         [--jdbc-url URL --jdbc-user USER --jdbc-password-env VAR]
 
 ``--data`` holds the Parquet tables ``purchase_events``, ``ip_blocks`` and
