@@ -27,15 +27,15 @@ def _random_ranges(rng, n, space):
     return out
 
 
-@pytest.mark.parametrize("bits", [None, 2, 8, 16])
-def test_range_join_equals_theta_join(spark, bits):
+@pytest.mark.parametrize("bits,broadcast", [(None, True), (2, True), (8, True), (16, True), (8, False)])
+def test_range_join_equals_theta_join(spark, bits, broadcast):
     rng = random.Random(bits or 1)
     space = 1 << 20
     ranges = _random_ranges(rng, 60, space)
     points = [(i, rng.randrange(space)) for i in range(400)] + [(400, None), (401, 0), (402, space - 1)]
     pdf = spark.createDataFrame(points, "pid long, p long")
     rdf = spark.createDataFrame(ranges, "start_ip long, end_ip long, country_name string")
-    plan = None if bits is None else RangePlan(bits, 0, True)
+    plan = None if bits is None else RangePlan(bits, 0, broadcast)
     got = sorted(tuple(r) for r in range_join(pdf, rdf, "p", plan=plan).collect())
     want = sorted(
         (pid, p, s, e, c) for pid, p in points for s, e, c in ranges
