@@ -30,6 +30,7 @@ REPORT_LAYOUT = {
 def run_nightly(spark: SparkSession, data: str, out: str, jdbc_url: str | None = None,
                 jdbc_properties: dict[str, str] | None = None) -> dict[str, str]:
     """Run the three reports; returns report name to ``ok`` or the error text."""
+    from cartograph.config import checkpointed
     from cartograph.plans import jobs
     from cartograph.sinks import files
 
@@ -38,7 +39,7 @@ def run_nightly(spark: SparkSession, data: str, out: str, jdbc_url: str | None =
     for name, frame in frames.items():
         columns, keys, table = REPORT_LAYOUT[name]
         try:
-            report = frame.select(*columns).checkpoint()
+            report = checkpointed(frame.select(*columns))
             files.write_report(report, f"{out.rstrip('/')}/{name}")
             if jdbc_url:
                 jobs.export_report_jdbc(report, keys, jdbc_url, table, jdbc_properties)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -23,10 +23,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="cartograph-")
         spark.conf.set(CHECKPOINT_KEY, root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder: computes once, cuts lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark)

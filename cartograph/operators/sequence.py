@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartograph.config import checkpointed
+
 
 def with_prefix_sum(df: DataFrame, order: list[str], weight: str | None = None,
                     name: str = "position") -> DataFrame:
@@ -20,9 +22,9 @@ def with_prefix_sum(df: DataFrame, order: list[str], weight: str | None = None,
     an order that is unique or whose tied rows are interchangeable.
     """
     w = F.col(weight) if weight else F.lit(1)
-    sorted_ = (
+    sorted_ = checkpointed(
         df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    ).checkpoint()
+    )
     sums = sorted_.groupBy("_pid").agg(F.sum(w).alias("_n"))
     # One row per partition reaches this window.
     offsets = sums.withColumn(

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartograph.config import checkpointed
 from cartograph.functions import parse_price
 
 
@@ -43,7 +44,7 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 2000, report_share: float
             "cnt": [c for _, c in items] + [total],
         })
 
-    summary = df.select(column).mapInPandas(summarize, "item string, cnt long").checkpoint()
+    summary = checkpointed(df.select(column).mapInPandas(summarize, "item string, cnt long"))
     n = summary.where(F.col("item").isNull()).agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
     merged = summary.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("estimated_count"))
     return merged.where(F.col("estimated_count") >= F.lit(report_share * n)).select(

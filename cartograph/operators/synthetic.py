@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.config import checkpointed
 from cartograph.functions import cidr_end, cidr_start, dotted
 from cartograph.operators.ranges import range_join
 from cartograph.operators.sampling import uniform_hash
@@ -65,7 +66,7 @@ def host_candidates(blocks: DataFrame) -> DataFrame:
 
 def with_sampled_ip(rows: DataFrame, blocks: DataFrame, seed: int, id_col: str = "id") -> DataFrame:
     """Add ``client_ip``: a uniformly chosen host block, then a uniform host inside it."""
-    candidates = host_candidates(blocks).checkpoint()
+    candidates = checkpointed(host_candidates(blocks))
     m = candidates.count()
     if m == 0:
         return rows.withColumn("client_ip", F.lit(None).cast("string"))
@@ -114,10 +115,10 @@ def calibrated_purchases(spark: SparkSession, n: int, pair_counts: DataFrame, bl
     number below the total and finds its pair with the range join.
     """
     cumulative = with_prefix_sum(pair_counts, ["product_category", "product_name"], "purchase_count", "_hi")
-    intervals = cumulative.select(
+    intervals = checkpointed(cumulative.select(
         "product_category", "product_name",
         (F.col("_hi") - F.col("purchase_count")).alias("start_ip"), (F.col("_hi") - 1).alias("end_ip"),
-    ).checkpoint()
+    ))
     total = intervals.agg(F.max("end_ip")).first()[0]
     if total is None:
         raise ValueError("no observed product pairs to calibrate from")

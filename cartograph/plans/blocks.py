@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartograph.config import checkpointed
 from cartograph.functions import is_named, parse_price
 from cartograph.functions.ipv4 import CIDR_PATTERN, with_cidr_bounds, with_ipv4_number
 from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_join
@@ -88,7 +89,7 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
         .distinct()
     )
     # Checkpointed: the block ranges are measured once and then joined.
-    ranges = whole_blocks(blocks, "geoname_id", "is_anonymous_proxy").checkpoint()
+    ranges = checkpointed(whole_blocks(blocks, "geoname_id", "is_anonymous_proxy"))
     matched = range_join(numbers, ranges, "client_ip_number", how="left")
     best = F.min(
         F.struct(
@@ -107,9 +108,9 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 def proxy_purchases(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Rows and spend of purchases inside anonymous-proxy or satellite blocks; both kinds listed."""
     pts = numbered_purchases(purchases, ["product_price", "client_ip"])
-    flagged = whole_blocks(blocks, "is_anonymous_proxy", "is_satellite_provider").where(
+    flagged = checkpointed(whole_blocks(blocks, "is_anonymous_proxy", "is_satellite_provider").where(
         (F.col("is_anonymous_proxy") == 1) | (F.col("is_satellite_provider") == 1)
-    ).checkpoint()
+    ))
     numbers = pts.select("client_ip_number").where(F.col("client_ip_number").isNotNull()).distinct()
     kinds = range_join(numbers, flagged, "client_ip_number").groupBy("client_ip_number").agg(
         F.max(F.col("is_anonymous_proxy") == 1).alias("_proxy"),

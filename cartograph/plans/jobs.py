@@ -33,7 +33,7 @@ from cartograph.sources.tables import shop_tables
 def _ranges(spark: SparkSession, data_dir: str, hosts_only: bool = True) -> DataFrame:
     """The country lookup, checkpointed: it is measured once and then joined, never rebuilt."""
     t = shop_tables(spark, data_dir)
-    return lookup.country_ranges(t.blocks, t.locations, hosts_only).checkpoint()
+    return config.checkpointed(lookup.country_ranges(t.blocks, t.locations, hosts_only))
 
 
 def stored_country_ranges(spark: SparkSession, blocks: DataFrame, locations: DataFrame,
@@ -178,7 +178,7 @@ def top_countries_by_spend(spark: SparkSession, data_dir: str, k: int = 10, host
     """Flagship report: store lookup and enriched purchases, rank countries, write the report."""
     spend = enrich.country_spend(stored_purchases_with_country(spark, data_dir, hosts_only))
     # k rows: checkpointed so the report is computed once for the folder and the caller.
-    report = enrich.top_countries_by_spend(spend, k).checkpoint()
+    report = config.checkpointed(enrich.top_countries_by_spend(spend, k))
     path = config.scratch_dir(spark, "top_countries_by_spend")
     files.write_report(report, path)
     return report
@@ -226,7 +226,7 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """The top-k categories, checked against the target's rules and written as a report folder."""
     from cartograph.sinks.checks import assert_exportable
 
-    report = reports.top_categories(shop_tables(spark, data_dir).purchases, k).checkpoint()
+    report = config.checkpointed(reports.top_categories(shop_tables(spark, data_dir).purchases, k))
     assert_exportable(report, ["product_category"])
     files.write_report(report, config.scratch_dir(spark, "top_categories"))
     return report
@@ -391,7 +391,7 @@ def export_top_countries_jdbc(spark: SparkSession, data_dir: str, url: str, tabl
     """Export the top-countries report twice into an existing keyed table; return the table."""
     spend = enrich.country_spend(enrich.purchases_with_country(
         shop_tables(spark, data_dir).purchases, _ranges(spark, data_dir)))
-    report = enrich.top_countries_by_spend(spend).checkpoint()
+    report = config.checkpointed(enrich.top_countries_by_spend(spend))
     for _ in range(2):
         export_report_jdbc(report, ["country_name"], url, table, properties)
     return read_target(spark, url, table, ["country_name", "money_spending"], properties)
@@ -467,7 +467,7 @@ def fit_purchase_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ts = shop_tables(spark, data_dir).purchases.select(parse_timestamp("purchase_timestamp").alias("t"))
     times = ts.where(F.col("t").isNotNull()).select(F.hour("t").alias("hour"), F.minute("t").alias("minute"))
-    times = times.checkpoint()
+    times = config.checkpointed(times)
     rows = []
     for field, upper in (("hour", 24), ("minute", 60)):
         counts = value_counts(times, field)

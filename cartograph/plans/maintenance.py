@@ -8,6 +8,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartograph.config import checkpointed
+
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 FILES_PER_TASK = 8
@@ -40,7 +42,7 @@ def compact_days(spark: SparkSession, table: str, new_root: str,
     """
     current = spark.table(table)
     files = current.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).distinct()
-    plan = current.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    plan = checkpointed(current.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows")))
     total = (files.agg(F.sum("s")).first()[0], plan.agg(F.sum("rows")).first()[0])
     bytes_per_row = max((total[0] or 0) / max(total[1] or 1, 1), 1.0)
     records_per_file = max(int(target_bytes / bytes_per_row), 1)
