@@ -5,7 +5,6 @@ from cartograph.functions.ipv4 import (
     cidr_prefix,
     cidr_start,
     dotted,
-    has_host_bits,
     ipv4_number,
     register_sql_functions,
 )
@@ -21,7 +20,7 @@ from cartograph.functions.parsing import (
 from cartograph.functions.text import csv_field, is_named, iso_timestamp, strip_quotes
 
 __all__ = [
-    "cidr_end", "cidr_prefix", "cidr_start", "dotted", "has_host_bits", "ipv4_number",
+    "cidr_end", "cidr_prefix", "cidr_start", "dotted", "ipv4_number",
     "register_sql_functions", "mean_of_cents", "round_money", "csv_fields", "event_date_columns",
     "field_text", "parse_price", "parse_purchase_line", "parse_timestamp", "csv_field", "is_named",
     "iso_timestamp", "strip_quotes",

@@ -78,12 +78,6 @@ def cidr_end(network, hosts_only: bool = True) -> Column:
     return F.when(valid, net + size - 1)
 
 
-def has_host_bits(network) -> Column:
-    """True for a valid CIDR whose address has bits set below the prefix."""
-    valid, _, net, _ = _cidr_parts(network)
-    address = ipv4_number(F.regexp_extract(_col(network), CIDR_PATTERN, 1))
-    return F.when(valid, address != net)
-
 
 def dotted(number) -> Column:
     """Dotted-quad text of a numeric IPv4 address, without leading zeros."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartograph.functions import parse_price
 from cartograph.functions.money import cents, mean_of_cents, round_money
 from cartograph.functions.ipv4 import with_ipv4_number
-from cartograph.operators.ranges import RangePlan, plan_ranges, range_join, range_lookup
+from cartograph.operators.ranges import RangePlan, range_join, range_lookup
 from cartograph.operators.ranking import top_k, top_k_per_group
 from cartograph.schemas import PURCHASE_FIELDS
 
@@ -149,8 +149,3 @@ def top_client_ips(purchases: DataFrame, k: int = 20) -> DataFrame:
         F.sum(parse_price("product_price")).alias("money_spending"),
     )
     return top_k(per_ip, [F.col("purchase_count").desc(), F.col("client_ip_number").asc()], k)
-
-
-def plan_for(ranges: DataFrame) -> RangePlan:
-    """Bucket width and join strategy for a lookup, measured once and reused."""
-    return plan_ranges(ranges)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +112,3 @@ def running_totals(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).groupBy("product_category", "product_name").agg(
         F.sum("purchase_count").cast("bigint").alias("purchase_count"), F.max("purchase_date").alias("last_date")
     )
-
-
-def target_file_count(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
-    """Files needed to hold ``total_bytes`` at ``target_bytes`` each."""
-    return max(1, math.ceil(total_bytes / target_bytes))
