@@ -10,9 +10,7 @@ from cartograph.functions import is_named, parse_price
 from cartograph.functions.ipv4 import CIDR_PATTERN, with_cidr_bounds, with_ipv4_number
 from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_join
 from cartograph.plans.enrich import numbered_purchases
-from cartograph.operators.sizing import bounded_broadcast
 
-LOCATION_BROADCAST_MAX_ROWS = 1_000_000
 BLOCK_COLUMNS = ["network", "geoname_id", "registered_country_geoname_id", "represented_country_geoname_id",
                  "is_anonymous_proxy", "is_satellite_provider"]
 
@@ -36,9 +34,8 @@ def block_address_counts(whole_ranges: DataFrame) -> DataFrame:
 
 def block_quality_report(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     """Count block rows in each of seven defect classes; every class is listed."""
-    locs = bounded_broadcast(
-        locations.select("geoname_id", is_named("country_name").alias("_named")), LOCATION_BROADCAST_MAX_ROWS
-    )
+    # Broadcast by the planner from file statistics, as for the lookup.
+    locs = locations.select("geoname_id", is_named("country_name").alias("_named"))
     valid = F.col("start_ip").isNotNull()
     bounds = whole_blocks(blocks).select("start_ip", "end_ip").distinct()
     overlapped = overlapping_pairs(bounds, ["start_ip", "end_ip"])

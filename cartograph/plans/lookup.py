@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartograph.functions import is_named
 from cartograph.functions.ipv4 import with_cidr_bounds
-from cartograph.operators.sizing import bounded_broadcast
 
-# The location table has one row per place; it is broadcast only below this.
-LOCATION_BROADCAST_MAX_ROWS = 1_000_000
+# The location table has one row per place.  It carries no broadcast hint:
+# the planner broadcasts it when its file statistics are under
+# spark.sql.autoBroadcastJoinThreshold, and adaptive execution re-plans from
+# the measured size at run time, so no extra counting job is needed.
 
 
 def cidr_ranges(blocks: DataFrame, hosts_only: bool = True) -> DataFrame:
@@ -29,11 +30,8 @@ def named_locations(locations: DataFrame) -> DataFrame:
 
 def blocks_with_location(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     """Inner join on geoname_id; a null id matches nothing and there is no fallback."""
-    locs = bounded_broadcast(
-        locations.select("geoname_id", "country_iso_code", "country_name", "continent_code",
-                         "is_in_european_union"),
-        LOCATION_BROADCAST_MAX_ROWS,
-    )
+    locs = locations.select("geoname_id", "country_iso_code", "country_name", "continent_code",
+                            "is_in_european_union")
     return blocks.select("network", "geoname_id").join(locs, "geoname_id").select(
         "network", "geoname_id", "country_iso_code", "country_name", "continent_code", "is_in_european_union"
     )
@@ -42,19 +40,14 @@ def blocks_with_location(blocks: DataFrame, locations: DataFrame) -> DataFrame:
 def country_ranges(blocks: DataFrame, locations: DataFrame, hosts_only: bool = True) -> DataFrame:
     """Distinct (start_ip, end_ip, country_name) of blocks located in a named country."""
     bounds = cidr_ranges(blocks, hosts_only).where(F.col("start_ip").isNotNull())
-    names = bounded_broadcast(
-        named_locations(locations).select("geoname_id", "country_name"), LOCATION_BROADCAST_MAX_ROWS
-    )
+    names = named_locations(locations).select("geoname_id", "country_name")
     return bounds.join(names, "geoname_id").select("start_ip", "end_ip", "country_name").distinct()
 
 
 def location_ranges(blocks: DataFrame, locations: DataFrame, hosts_only: bool = True) -> DataFrame:
     """Distinct (start_ip, end_ip, geoname_id) of named locations, with their continent and EU flag."""
     bounds = cidr_ranges(blocks, hosts_only).where(F.col("start_ip").isNotNull())
-    locs = bounded_broadcast(
-        named_locations(locations).select("geoname_id", "continent_code", "continent_name",
-                                          "is_in_european_union"),
-        LOCATION_BROADCAST_MAX_ROWS,
-    )
+    locs = named_locations(locations).select("geoname_id", "continent_code", "continent_name",
+                                             "is_in_european_union")
     ranges = bounds.select("start_ip", "end_ip", "geoname_id").distinct()
     return ranges.join(locs, "geoname_id")
