@@ -39,3 +39,34 @@ def test_nightly_reports_to_folders_and_tables(spark, data_root, scratch):
     assert folder == table and len(table) == 10
     assert run_nightly(spark, data, scratch, url)["countries"] == "ok"
     assert jobs.read_target(spark, url, "top_countries", ["country_name", "money_spending"]).count() == 10
+
+
+def test_export_refuses_rows_that_break_the_target_rules(spark):
+    import pytest
+    from decimal import Decimal
+
+    url = _derby(spark, ["CREATE TABLE top_countries (country_name VARCHAR(50) NOT NULL PRIMARY KEY, "
+                         "money_spending DECIMAL(22,2))"])
+    good = spark.createDataFrame([("Alphaland", Decimal("1.50"))], "country_name string, money_spending decimal(22,2)")
+    jobs.export_report_jdbc(good, ["country_name"], url, "top_countries")
+    # A made-up name one character over the target's limit.
+    bad = spark.createDataFrame([("x" * 51, Decimal("2.00"))], "country_name string, money_spending decimal(22,2)")
+    with pytest.raises(ValueError):
+        jobs.export_report_jdbc(bad, ["country_name"], url, "top_countries")
+    kept = [tuple(r) for r in jobs.read_target(spark, url, "top_countries", ["country_name", "money_spending"]).collect()]
+    assert kept == [("Alphaland", Decimal("1.50"))]
+
+
+def test_store_table_modes(spark, scratch):
+    from cartograph.sinks.tables import drop_table, store_table
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    name = f"modes_{uuid.uuid4().hex[:8]}"
+    store_table(df, name, f"{scratch}/t")
+    store_table(df, name, f"{scratch}/t")
+    assert spark.table(name).count() == 2
+    store_table(df.limit(1), name, f"{scratch}/t", "ignore")
+    assert spark.table(name).count() == 2
+    store_table(df, name, f"{scratch}/t", "append")
+    assert spark.table(name).count() == 4
+    drop_table(spark, f"missing_{name}")
