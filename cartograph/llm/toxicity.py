@@ -39,16 +39,16 @@ def split_words(text: str | None) -> list[str]:
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row of each word's own vector; then rows of all runs of four characters and the word each belongs to."""
-    own = np.fromiter((xxhash.xxh3_64_intdigest(w) % WORD_ROWS for w in words), np.int64, len(words))
+    own = np.fromiter((xxhash.xxh3_64_intdigest(w) % WORD_ROWS for w in words), np.int32, len(words))
     data = np.frombuffer((" " + " ".join(words) + " ").encode(), np.uint8).astype(np.uint32)
     space = data == 32
-    word = np.cumsum(space) - 1
+    word = np.cumsum(space, dtype=np.int32) - 1
     inside = ~(space[1:-2] | space[2:-1])
     code = data[:-3]
     for k in range(1, 4):
         code = code * np.uint32(0x01000193) + data[k: len(data) - 3 + k]
     code ^= code >> np.uint32(15)
-    return own, (code[inside] % CHAR_ROWS).astype(np.int64), word[:-3][inside]
+    return own, (code[inside] % CHAR_ROWS).astype(np.int32), word[:-3][inside]
 
 
 class Network:
@@ -75,13 +75,17 @@ class Network:
         if len(code):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             counts = np.diff(np.append(starts, len(word)))
-            out[word[starts]] += np.add.reduceat(self.p["char"][code], starts) / counts[:, None]
+            for i in range(0, len(starts), 1 << 15):  # bounds the memory of gathered rows
+                own = starts[i: i + (1 << 15)]
+                rows = self.p["char"][code[own[0]: own[-1] + counts[i + len(own) - 1]]]
+                out[word[own]] += np.add.reduceat(rows, own - own[0]) / counts[i: i + len(own), None]
         return out
 
     def gates(self, inputs: np.ndarray) -> np.ndarray:
         """By direction, what each word adds to the gates; row 0 stands for the padding of short texts."""
-        padded = np.concatenate([np.zeros((1, WIDTH), np.float32), inputs])
-        return padded @ self.p["input"] + self.p["bias"]
+        out = np.concatenate([np.zeros((1, WIDTH), np.float32), inputs]) @ self.p["input"]
+        out += self.p["bias"]
+        return out
 
     def logits(self, gates: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """Logit of each window (a column of word rows), keeping two numbers of each state."""
@@ -206,10 +210,11 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> dict[str, np.nd
     if len(set(truth.tolist())) < 2:
         return None
     known: dict[str, int] = {}
-    ids = [np.array([known.setdefault(w, len(known) + 1) for w in words]) for words, _ in split]
+    ids = [np.array([known.setdefault(w, len(known) + 1) for w in words], np.int32) for words, _ in split]
+    del split
     vocabulary = list(known)
     windows, counts = windows_of([len(x) for x in ids])
-    joined, firsts = np.append(np.concatenate(ids), 0), np.cumsum([0, *counts[:-1]])
+    joined, firsts = np.append(np.concatenate(ids), np.int32(0)), np.cumsum([0, *counts[:-1]])
     features = word_features(vocabulary)
     bounds = np.searchsorted(features[2], np.arange(len(vocabulary) + 1))
     importance = np.where(truth == 1, min(4.0, (1 - truth.mean()) / truth.mean()), 1).astype(np.float32)
