@@ -130,6 +130,17 @@ def _examined(rows: RDD, answers: RDD, id_at: int, text_at: int) -> RDD:
     return rows.zip(answers).mapPartitionsWithIndex(examine)
 
 
+def _to_senders(rows: RDD, parcels: DataFrame, order: str) -> RDD:
+    """``parcels`` by ``order`` in the partition of ``rows`` that their ``sender`` numbers."""
+    n = rows.getNumPartitions()
+    if n:
+        delivered = parcels.repartitionById(n, "sender").sortWithinPartitions(order).rdd
+        if delivered.getNumPartitions() == n:
+            return delivered
+    # Spark plans no exchange for a result that it knows to be empty.
+    return rows.context.parallelize([], n) if n else rows.context.emptyRDD()
+
+
 def _marked(docs: DataFrame, rows: RDD, id_col: str, text_col: str, owners: int | None) -> DataFrame:
     spark = docs.sparkSession
     owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -137,7 +148,7 @@ def _marked(docs: DataFrame, rows: RDD, id_col: str, text_col: str, owners: int
     schema = "sender int, owner int, n_rows long, codes binary, repeated binary"
     packets = spark.createDataFrame(_packets(rows, text_at, owners), schema, verifySchema=False)
     answers = packets.groupBy("owner").applyInPandas(_answer, schema)
-    delivered = answers.repartitionById(rows.getNumPartitions(), "sender").rdd.mapPartitions(_suspects(owners))
+    delivered = _to_senders(rows, answers, "owner").mapPartitions(_suspects(owners))
     id_type = docs.schema[id_col].dataType.simpleString()
     examined = checkpointed(spark.createDataFrame(
         _examined(rows, delivered, id_at, text_at),
@@ -177,10 +188,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.rdd
     marks = _marked(docs, rows, id_col, text_col, owners)
     # One flag per row, in the order of the rows, delivered to the partition that holds them.
-    flags = (
-        marks.select(F.shiftright("row_no", ROW_BITS).cast("int").alias("sender"), "row_no", "kept")
-        .repartitionById(rows.getNumPartitions(), "sender").sortWithinPartitions("row_no")
-        .rdd.map(lambda mark: mark["kept"])
-    )
+    places = marks.select(F.shiftright("row_no", ROW_BITS).cast("int").alias("sender"), "row_no", "kept")
+    flags = _to_senders(rows, places, "row_no").map(lambda mark: mark["kept"])
     stay = rows.zip(flags).filter(lambda pair: pair[1]).map(lambda pair: pair[0])
     return docs.sparkSession.createDataFrame(stay, docs.schema, verifySchema=False)

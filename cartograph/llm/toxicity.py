@@ -27,8 +27,12 @@ WINDOW, STRIDE = 32, 16
 HIDDEN, WIDTH = 8, 12
 WORD_ROWS, CHAR_ROWS = 1 << 15, 1 << 15
 EPOCHS, BATCH = 10, 128
-#: Epochs between two looks for the highest window of each text.
-LOOK_EVERY = 2
+#: Steps of training at least, however few the texts.
+STEPS = 300
+#: Learned vectors move this much faster than the network's own weights.
+SPREAD = 60
+#: How often training looks for the highest window of each text.
+LOOKS = 5
 #: Words whose inputs each Python worker keeps; the memory is emptied when full.
 CACHED_WORDS = 150_000
 
@@ -61,12 +65,13 @@ class Network:
         rng = np.random.default_rng(seed)
         draw = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
         self.p = params or {
-            "word": draw(0.1, WORD_ROWS, WIDTH), "char": draw(0.3, CHAR_ROWS, WIDTH),
+            "word": draw(0.01, WORD_ROWS, WIDTH), "char": draw(0.01, CHAR_ROWS, WIDTH),
             "input": draw(WIDTH**-0.5, 2, WIDTH, 3 * HIDDEN), "state": draw(HIDDEN**-0.5, 2, HIDDEN, 3 * HIDDEN),
             "bias": np.zeros((2, 1, 3 * HIDDEN), np.float32), "attend": draw(0.1, 2, HIDDEN, 1),
             "out": draw(0.5, 2, HIDDEN, 1), "offset": np.zeros(1, np.float32),
         }
-        self.seen = {} if params else {k: np.full(v.shape, 1e-6, np.float32) for k, v in self.p.items()}
+        self.scale: dict[str, float] = {}
+        self.seen = {} if params else {k: np.full(v.shape, 1e-6, np.float32) for k, v in self.p.items() if k not in ("word", "char")}
 
     def inputs(self, features: tuple) -> np.ndarray:
         """A vector for each word."""
@@ -117,7 +122,7 @@ class Network:
         return (weight * adds).sum(0) / weight.sum(0) + self.p["offset"][0]
 
     def learn(self, features: tuple, windows: np.ndarray, truth: np.ndarray, importance: np.ndarray, rate: float) -> None:
-        """One step of gradient descent, each parameter scaled by its past gradients."""
+        """One step of gradient descent, scaled by past gradients."""
         p, both, n = self.p, 2 * HIDDEN, windows.shape[1]
         inputs = self.inputs(features)
         gates = self.gates(inputs)
@@ -170,8 +175,13 @@ class Network:
             self._move("char", used, _summed(d_inputs[word] * share[:, None], where, len(used)), rate)
 
     def _move(self, name: str, rows, gradient: np.ndarray, rate: float) -> None:
-        self.seen[name][rows] += gradient * gradient
-        self.p[name][rows] -= rate * gradient / np.sqrt(self.seen[name][rows])
+        if name in ("word", "char"):
+            # One scale for the whole table: what many texts share moves far, what one text has hardly moves.
+            self.scale[name] = self.scale.get(name, 0.0) + float((gradient * gradient).max())
+            self.p[name][rows] -= SPREAD * rate * gradient / np.sqrt(self.scale[name] + 1e-12)
+        else:
+            self.seen[name] += gradient * gradient
+            self.p[name] -= rate * gradient / np.sqrt(self.seen[name])
 
 
 def _summed(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
@@ -219,10 +229,11 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> dict[str, np.nd
     bounds = np.searchsorted(features[2], np.arange(len(vocabulary) + 1))
     importance = np.where(truth == 1, min(4.0, (1 - truth.mean()) / truth.mean()), 1).astype(np.float32)
     net, rng = Network(seed=seed), np.random.default_rng(seed)
-    for epoch in range(EPOCHS):
-        if epoch < 2:  # before the scores mean anything, look everywhere
+    epochs = max(EPOCHS, -(-STEPS * BATCH // len(truth)))
+    for epoch in range(epochs):
+        if epoch < epochs // LOOKS:  # before the scores mean anything, look everywhere
             best = firsts + rng.integers(0, counts)
-        elif epoch % LOOK_EVERY == 0:
+        elif epoch % (epochs // LOOKS) == 0:
             scores = _scores(net, net.gates(net.inputs(features)), joined[:-1], windows)
             best = np.array([f + np.argmax(scores[f: f + c]) for f, c in zip(firsts, counts)])
         order = rng.permutation(len(truth))
@@ -234,7 +245,7 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> dict[str, np.nd
             lengths = bounds[used + 1] - bounds[used]
             chars = np.concatenate([features[1][bounds[w]: bounds[w + 1]] for w in used])
             net.learn((features[0][used], chars, np.repeat(np.arange(len(used)), lengths)), where, truth[pick],
-                      importance[pick], 0.1 if epoch < EPOCHS * 2 // 3 else 0.03)
+                      importance[pick], 0.1 if epoch < epochs * 2 // 3 else 0.03)
     return net.p
 
 

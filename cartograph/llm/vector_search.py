@@ -127,7 +127,9 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "ve
                        ["dimensions", "block"])
 
     names = ["ids", "rows", "vectors", "query_ids", "query_rows", "query_vectors"]
-    local = met.select(*names).mapInArrow(_search(k), "query_id long, query_row long, vec_id long, score long")
+    # Blocks are few bytes but much work, so every meeting is a task of its own.
+    meetings = max(1, queries.count() * -(-usable.count() // CANDIDATE_BLOCK))
+    local = met.select(*names).repartition(meetings).mapInArrow(_search(k), "query_id long, query_row long, vec_id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
