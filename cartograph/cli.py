@@ -33,13 +33,15 @@ def run_nightly(spark: SparkSession, data: str, out: str, jdbc_url: str | None =
     from cartograph.config import checkpointed
     from cartograph.plans import jobs
     from cartograph.sinks import files
+    from cartograph.sinks.checks import assert_exportable
 
-    frames = jobs.nightly_report_frames(spark, data)
     status = {}
-    for name, frame in frames.items():
+    for name, build in jobs.nightly_report_frames(spark, data).items():
         columns, keys, table = REPORT_LAYOUT[name]
         try:
-            report = checkpointed(frame.select(*columns))
+            report = checkpointed(build().select(*columns))
+            if jdbc_url:  # before anything is replaced
+                assert_exportable(report, keys)
             files.write_report(report, f"{out.rstrip('/')}/{name}")
             if jdbc_url:
                 jobs.export_report_jdbc(report, keys, jdbc_url, table, jdbc_properties)

@@ -8,7 +8,6 @@ absent, as in a local test session, is a folder of our own chosen and set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,14 +41,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
-
-
-def local_path(path: str) -> str:
-    """Filesystem form of a ``file:`` URI or plain path."""
-    return path[len("file:"):] if path.startswith("file:") else path
+    """The path of a new, unused folder under the checkpoint root for one job run."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

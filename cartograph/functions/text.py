@@ -32,8 +32,8 @@ def csv_field(text) -> Column:
 
 
 def iso_timestamp(ts) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` plus ``.fraction`` without trailing zeros when not zero."""
-    ts = _col(ts)
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(fraction == "", base).otherwise(F.concat(base, F.lit("."), fraction))
+    """``yyyy-MM-ddTHH:mm:ss`` plus ``.fraction`` without trailing zeros when not zero.
+
+    A time without zone is written as it stands, whatever the session's time zone.
+    """
+    return F.translate(_col(ts).cast("string"), " ", "T")

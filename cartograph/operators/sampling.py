@@ -1,4 +1,4 @@
-"""Seeded row sampling that does not depend on how the input is partitioned."""
+"""Seeded row sampling."""
 
 from __future__ import annotations
 
@@ -15,10 +15,5 @@ def uniform_hash(seed: int, *cols) -> F.Column:
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``, the same rows for the same seed.
-
-    The draw hashes the row's content, so it is the same under any partitioning
-    and every category is sampled at the same rate.  Rows identical in every
-    column share their draw.
-    """
-    return df.where(uniform_hash(seed, *df.columns) < fraction)
+    """Keep each row independently with probability ``fraction``; a seed gives the same rows of the same stored table."""
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)

@@ -1,55 +1,26 @@
-"""Small-memory summaries: heavy hitters and quantiles.
-
-Heavy hitters use Misra-Gries summaries: each task folds its rows, batch by
-batch, into at most ``k`` counters; summaries merge by adding counters, and the
-merged count of an item undercounts its true count by at most N / (k + 1).
-"""
+"""Small-memory summaries: heavy hitters and quantiles."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartograph.config import checkpointed
 from cartograph.functions import parse_price
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int = 2000, report_share: float = 0.015) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, tracked: int = 10000, report_share: float = 0.015) -> DataFrame:
     """Items whose estimated count reaches ``report_share`` of the non-null rows.
 
-    With ``k`` 2000 the estimate is within N/2001 of the truth, so every item
-    with at least 2% of the rows is reported and none under 1% is.
+    Spark's frequent-items sketch keeps ``tracked`` counters at most; an
+    estimate is off by less than 1 / 2000 of the rows with 10,000 counters, so
+    every item with at least 2% of the rows is reported and none under 1% is.
     """
-
-    # Everything the tasks run is defined here, so it ships with the closure.
-    def reduce_to_k(counts: dict) -> dict:
-        if len(counts) <= k:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {key: c - cut for key, c in counts.items() if c > cut}
-
-    def summarize(batches):
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf[column].dropna().value_counts()
-            total += int(vc.sum())
-            for key, c in vc.items():
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = reduce_to_k(counts)
-        items = list(counts.items())
-        yield pd.DataFrame({
-            "item": [i for i, _ in items] + [None],
-            "cnt": [c for _, c in items] + [total],
-        })
-
-    summary = checkpointed(df.select(column).mapInPandas(summarize, "item string, cnt long"))
-    n = summary.where(F.col("item").isNull()).agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
-    merged = summary.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("estimated_count"))
-    return merged.where(F.col("estimated_count") >= F.lit(report_share * n)).select(
-        F.col("item").alias(column), F.col("estimated_count").cast("bigint")
-    )
+    most = int(1 / report_share) + 1
+    top = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    items = top.select(F.explode("top").alias("top"), "n")
+    return items.where(F.col("top.count") >= report_share * F.col("n")).select(
+        F.col("top.item").alias(column), F.col("top.count").cast("bigint").alias("estimated_count"))
 
 
 def price_quantiles(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -9,6 +9,8 @@ stored, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,7 +173,7 @@ def unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.country_spend(stored_purchases_with_country(spark, data_dir))
+    return enrich.country_spend(enrich.purchases_with_country(shop_tables(spark, data_dir).purchases, _ranges(spark, data_dir)))
 
 
 def top_countries_by_spend(spark: SparkSession, data_dir: str, k: int = 10, hosts_only: bool = True) -> DataFrame:
@@ -242,7 +244,7 @@ def product_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     counts = reports.product_counts(shop_tables(spark, data_dir).purchases)
-    report = reports.top_products_per_category(counts, k, keep_rank=True)
+    report = config.checkpointed(reports.top_products_per_category(counts, k, keep_rank=True))
     files.write_grouped_sorted(report, config.scratch_dir(spark, "top_products"), ["product_category"],
                                ["product_category", "product_rank"])
     return report.drop("product_rank")
@@ -255,7 +257,7 @@ def top_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribute_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the top-products report with each category in one file, sorted; return its rows."""
     counts = reports.product_counts(shop_tables(spark, data_dir).purchases)
-    report = reports.top_products_per_category(counts, 2, keep_rank=True)
+    report = config.checkpointed(reports.top_products_per_category(counts, 2, keep_rank=True))
     files.write_grouped_sorted(report, config.scratch_dir(spark, "distribute_sorted"), ["product_category"],
                                ["product_category", "product_rank"])
     return report
@@ -285,7 +287,7 @@ def dedupe_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     deduped = collapse_copies(shop_tables(spark, data_dir).purchases)
     path = config.scratch_dir(spark, "deduped_purchases")
     write_day_partitions(deduped, path)
-    return spark.read.parquet(path).select(*PURCHASE_FIELDS, "purchase_date", "copies")
+    return spark.read.schema(deduped.schema).parquet(path).select(*PURCHASE_FIELDS, "purchase_date", "copies")
 
 
 # --- raw lines ------------------------------------------------------------------------------
@@ -418,8 +420,9 @@ def stored_daily_country_spend(spark: SparkSession, purchases: DataFrame, ranges
     """Write daily country spend partitioned by purchase_date; return it read back."""
     from cartograph.plans.maintenance import write_day_partitions
 
-    write_day_partitions(enrich.daily_country_spend(enrich.located_purchases(purchases, ranges)), path)
-    return spark.read.parquet(path).select("purchase_date", "country_name", "purchase_count", "money_spending")
+    daily = enrich.daily_country_spend(enrich.located_purchases(purchases, ranges))
+    write_day_partitions(daily, path)
+    return spark.read.schema(daily.schema).parquet(path).select("purchase_date", "country_name", "purchase_count", "money_spending")
 
 
 def backfill_day_spend(spark: SparkSession, purchases: DataFrame, ranges: DataFrame, path: str,
@@ -427,9 +430,10 @@ def backfill_day_spend(spark: SparkSession, purchases: DataFrame, ranges: DataFr
     """Recompute one day of stored daily country spend in place; return the whole table."""
     from cartograph.plans.maintenance import backfill_day
 
-    backfill_day(enrich.daily_country_spend(enrich.located_purchases(
-        purchases.where(F.col("purchase_date") == F.lit(day)), ranges)), path, day)
-    return spark.read.parquet(path).select("purchase_date", "country_name", "purchase_count", "money_spending")
+    daily = enrich.daily_country_spend(enrich.located_purchases(
+        purchases.where(F.col("purchase_date") == F.lit(day)), ranges))
+    backfill_day(daily, path, day)
+    return spark.read.schema(daily.schema).parquet(path).select("purchase_date", "country_name", "purchase_count", "money_spending")
 
 
 def upsert_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,8 +447,7 @@ def upsert_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     days = [r[0] for r in purchases.select("purchase_date").where(F.col("purchase_date").isNotNull())
             .distinct().orderBy("purchase_date").collect()]
     store = config.scratch_dir(spark, "product_count_store")
-    for day in days:
-        merge_day_counts(purchases, store, [day])
+    merge_day_counts(purchases, store, days)
     merge_day_counts(purchases, store, days[-3:])
     return running_totals(spark, store)
 
@@ -510,22 +513,21 @@ def calibrated_synthetic_purchases(spark: SparkSession, data_dir: str, seed: int
 NIGHTLY_COLUMNS = ["report", "product_category", "product_name", "country_name", "purchase_count", "money_spending"]
 
 
-def nightly_report_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three reports over one set of inputs, each with the shared column layout."""
+def nightly_report_frames(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the three reports, with the shared column layout; inputs are opened when one is built."""
     from cartograph.schemas import MONEY
 
     t = shop_tables(spark, data_dir)
-    counts = reports.product_counts(t.purchases)
-    spend = enrich.country_spend(enrich.purchases_with_country(t.purchases, _ranges(spark, data_dir)))
     null_text, null_count, null_money = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast(MONEY)
     return {
-        "categories": reports.top_categories(t.purchases).select(
+        "categories": lambda: reports.top_categories(t.purchases).select(
             F.lit("categories").alias("report"), "product_category", null_text.alias("product_name"),
             null_text.alias("country_name"), "purchase_count", null_money.alias("money_spending")),
-        "products": reports.top_products_per_category(counts).select(
+        "products": lambda: reports.top_products_per_category(reports.product_counts(t.purchases)).select(
             F.lit("products").alias("report"), "product_category", "product_name",
             null_text.alias("country_name"), "purchase_count", null_money.alias("money_spending")),
-        "countries": enrich.top_countries_by_spend(spend).select(
+        "countries": lambda: enrich.top_countries_by_spend(enrich.country_spend(
+            enrich.purchases_with_country(t.purchases, _ranges(spark, data_dir)))).select(
             F.lit("countries").alias("report"), null_text.alias("product_category"), null_text.alias("product_name"),
             "country_name", null_count.alias("purchase_count"), "money_spending"),
     }
@@ -534,7 +536,8 @@ def nightly_report_frames(spark: SparkSession, data_dir: str) -> dict[str, DataF
 def nightly_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run the three reports, write each to its own folder, and return their union."""
     out = out or config.scratch_dir(spark, "nightly")
-    frames = nightly_report_frames(spark, data_dir)
+    # A few rows each: computed once for the folder and the caller.
+    frames = {name: config.checkpointed(build()) for name, build in nightly_report_frames(spark, data_dir).items()}
     layout = {
         "categories": ["product_category", "purchase_count"],
         "products": ["product_category", "product_name", "purchase_count"],

@@ -87,8 +87,9 @@ def write_day_partitions(df: DataFrame, path: str, days_only: bool = False) -> N
 
 
 def backfill_day(daily: DataFrame, path: str, day: datetime.date) -> None:
-    """Recompute one stored day: overwrite only that day's partition."""
-    write_day_partitions(daily.where(F.col("purchase_date") == F.lit(day)), path, days_only=True)
+    """Recompute one stored day: overwrite only that day's partition, also when the day has no rows any more."""
+    rows = daily.where(F.col("purchase_date") == F.lit(day)).drop("purchase_date")
+    rows.write.mode("overwrite").parquet(f"{path}/purchase_date={day}")
 
 
 def merge_day_counts(purchases: DataFrame, store: str, days: list[datetime.date]) -> None:

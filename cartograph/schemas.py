@@ -7,8 +7,6 @@ PURCHASE_FIELDS = ["product_name", "product_price", "purchase_timestamp", "produ
 
 RAW_PURCHASE = T.StructType([T.StructField(c, T.StringType()) for c in PURCHASE_FIELDS])
 
-LANDED_PURCHASE = T.StructType(RAW_PURCHASE.fields + [T.StructField("purchase_date", T.DateType())])
-
 PRICE = T.DecimalType(12, 2)
 MONEY = T.DecimalType(22, 2)
 

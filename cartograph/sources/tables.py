@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +12,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
 class ShopTables:
-    """The landed purchases, the raw feed and the two location dimensions."""
+    """The landed purchases, the raw feed and the two location dimensions, each opened on first use."""
 
-    purchases: DataFrame
-    feed: DataFrame
-    blocks: DataFrame
-    locations: DataFrame
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "purchase_events")
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "event_feed")
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "ip_blocks")
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "locations")
 
 
 def shop_tables(spark: SparkSession, data_dir: str) -> ShopTables:
-    """Lazily open the four tables a job may need."""
-    return ShopTables(
-        purchases=read_table(spark, data_dir, "purchase_events"),
-        feed=read_table(spark, data_dir, "event_feed"),
-        blocks=read_table(spark, data_dir, "ip_blocks"),
-        locations=read_table(spark, data_dir, "locations"),
-    )
+    """The tables under ``data_dir``; a job needs only those that it uses."""
+    return ShopTables(spark, data_dir)

@@ -70,3 +70,10 @@ def test_store_table_modes(spark, scratch):
     store_table(df, name, f"{scratch}/t", "append")
     assert spark.table(name).count() == 4
     drop_table(spark, f"missing_{name}")
+
+
+def test_broken_blocks_leave_the_other_reports(spark, data_root, scratch):
+    data = f"{scratch}/shop"
+    spark.read.parquet(f"{data_root}/sf0.001/purchase_events.parquet").write.parquet(f"{data}/purchase_events.parquet")
+    status = run_nightly(spark, data, f"{scratch}/out")
+    assert status["categories"] == status["products"] == "ok" and status["countries"].startswith("failed")
