@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from cartograph.config import checkpointed
 
 FINGERPRINT_BITS = 48
+#: Fingerprints that one owner compares, about; more rows get more owners.
+OWNED_FINGERPRINTS = 1_000_000
 #: Bits of a row number that count rows inside a partition, as in monotonically_increasing_id.
 ROW_BITS = 33
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -143,7 +145,8 @@ def _to_senders(rows: RDD, parcels: DataFrame, order: str) -> RDD:
 
 def _marked(docs: DataFrame, rows: RDD, id_col: str, text_col: str, owners: int | None) -> DataFrame:
     spark = docs.sparkSession
-    owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not owners:
+        owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // OWNED_FINGERPRINTS))
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
     schema = "sender int, owner int, n_rows long, codes binary, repeated binary"
     packets = spark.createDataFrame(_packets(rows, text_at, owners), schema, verifySchema=False)
