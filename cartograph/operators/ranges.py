@@ -7,10 +7,15 @@ equi-join on the bucket plus the range test.  A point has exactly one bucket,
 so no pair is produced twice.
 
 The bucket width is chosen from the ranges themselves: the smallest width that
-keeps the exploded lookup within a small multiple of the range count, which
-also keeps the number of ranges compared per point small.  The exploded side
-is broadcast only when its measured row count is under a limit; otherwise the
-join is a sort-merge join and adaptive execution splits hot buckets.
+keeps the exploded lookup within a small multiple of the range count, a few
+very wide ranges aside, which may take up a fixed number of rows.  The
+exploded side is broadcast only when its measured size is under a limit;
+otherwise the join is a sort-merge join and adaptive execution splits hot
+buckets.
+
+Where each point needs one answer rather than every range, the ranges are
+first cut into disjoint ones.  A point then meets one of them at most, so the
+points keep their number and need no shuffle.
 """
 
 from __future__ import annotations
@@ -20,9 +25,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartograph.config import checkpointed
+
 BUCKET_BIT_CHOICES = (4, 6, 8, 10, 12, 14, 16, 18, 20, 24, 32)
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 MAX_EXPLOSION = 2.0
+#: Buckets that a single range adds to the choice of the width, at most.
+WIDE = 16
+#: Rows that wide ranges may add to the exploded lookup.
+WIDE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -39,32 +50,33 @@ def _shr(c: Column, bits: int) -> Column:
 
 
 def plan_ranges(ranges: DataFrame, start: str = "start_ip", end: str = "end_ip",
-                bucket_bits: int | None = None,
-                broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RangePlan:
+                broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> RangePlan:
     """Measure the lookup once (one aggregate) and choose bucket width and strategy."""
-    good = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    choices = (bucket_bits,) if bucket_bits is not None else BUCKET_BIT_CHOICES
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.coalesce(F.sum(_shr(F.col(end), b) - _shr(F.col(start), b) + 1), F.lit(0)).alias(f"b{b}")
-        for b in choices
-    ]
-    stats = good.agg(*aggs).first()
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in ranges.schema if f.dataType.typeName() == "string"]
+    row_bytes = sum(texts, F.lit(16 + 8 * len(ranges.columns)))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for b in BUCKET_BIT_CHOICES:
+        touched = _shr(F.col(end), b) - _shr(F.col(start), b) + 1
+        aggs += [F.sum(x).alias(f"{name}{b}") for name, x in (
+            ("rows", touched), ("usual", F.least(touched, F.lit(WIDE))), ("bytes", touched * row_bytes))]
+    stats = _proper(ranges, start, end).agg(*aggs).first()
     n = stats["n"]
-    chosen = choices[-1]
-    for b in choices:
-        if stats[f"b{b}"] <= max(MAX_EXPLOSION * n, 1):
-            chosen = b
-            break
-    rows = stats[f"b{chosen}"]
-    return RangePlan(chosen, rows, rows <= broadcast_max_rows)
+    if not n:
+        return RangePlan(BUCKET_BIT_CHOICES[0], 0, True)
+    chosen = next((b for b in BUCKET_BIT_CHOICES if stats[f"usual{b}"] <= MAX_EXPLOSION * n
+                   and stats[f"rows{b}"] <= max(MAX_EXPLOSION * n, WIDE_ROWS)), BUCKET_BIT_CHOICES[-1])
+    return RangePlan(chosen, stats[f"rows{chosen}"], stats[f"bytes{chosen}"] <= broadcast_max_bytes)
+
+
+def _proper(ranges: DataFrame, start: str, end: str) -> DataFrame:
+    return ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
 
 
 def bucketed_ranges(ranges: DataFrame, plan: RangePlan, start: str = "start_ip",
                     end: str = "end_ip") -> DataFrame:
     """The lookup with one row per (range, bucket it touches); bad ranges dropped."""
     b = plan.bucket_bits
-    good = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    return good.withColumn(
+    return _proper(ranges, start, end).withColumn(
         "_bucket", F.explode(F.sequence(_shr(F.col(start), b), _shr(F.col(end), b)))
     )
 
@@ -92,33 +104,50 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str = "s
     return joined.select(*cols)
 
 
-def narrowest_match(points: DataFrame, ranges: DataFrame, point: str, value: str,
-                    start: str = "start_ip", end: str = "end_ip",
-                    plan: RangePlan | None = None) -> DataFrame:
-    """For each distinct non-null point, the ``value`` of the narrowest range holding it.
+def disjoint_ranges(ranges: DataFrame, answers: list[Column], plan: RangePlan, start: str = "start_ip",
+                    end: str = "end_ip") -> DataFrame:
+    """Disjoint ranges covering the same numbers, each with ``answers`` aggregated over the ranges that hold it.
+
+    Every bucket is cut where a range begins or has ended, so the same ranges
+    hold all numbers between two cuts.
+    """
+    exploded = bucketed_ranges(ranges, plan, start, end)
+    last = F.call_function("shiftleft", F.col("_bucket") + 1, F.lit(plan.bucket_bits)) - 1
+    first = F.call_function("shiftleft", F.col("_bucket"), F.lit(plan.bucket_bits))
+    cuts = exploded.select("_bucket", last.alias("_last"), F.explode(
+        F.array(F.greatest(F.col(start), first), F.col(end) + 1)).alias("_from")).where("_from <= _last").distinct()
+    following = F.lead("_from").over(Window.partitionBy("_bucket").orderBy("_from"))
+    pieces = cuts.select("_bucket", "_from", F.coalesce(following - 1, "_last").alias("_to"))
+    held = pieces.join(exploded, "_bucket").where(F.col("_from").between(F.col(start), F.col(end)))
+    return held.groupBy("_from", "_to").agg(*answers).withColumnsRenamed({"_from": start, "_to": end})
+
+
+def narrowest(value: Column, start: str = "start_ip", end: str = "end_ip") -> Column:
+    """Aggregate: ``value`` of the narrowest range; ties to the largest start, then the smallest value."""
+    return F.min(F.struct(F.col(end) - F.col(start), -F.col(start), value.alias("value"))).getField("value")
+
+
+def range_answers(points: DataFrame, ranges: DataFrame, point: str, answers: list[Column], start: str = "start_ip",
+                  end: str = "end_ip", how: str = "left") -> DataFrame:
+    """Each row of ``points`` once, with ``answers`` aggregated over all ranges that hold its ``point``.
 
-    Ties: the largest start, then the smallest value.  Points in no range are absent.
+    Rows in no range get nulls, or drop out when ``how`` is ``inner``.
+    ``ranges`` is read several times: pass it stored or checkpointed.
     """
-    distinct_points = points.select(point).where(F.col(point).isNotNull()).distinct()
-    matches = range_join(distinct_points, ranges.select(start, end, value), point, start, end, plan=plan)
-    best = F.min(F.struct((F.col(end) - F.col(start)).alias("w"), (-F.col(start)).alias("s"),
-                          F.col(value).alias("v")))
-    return matches.groupBy(point).agg(best.alias("_best")).select(point, F.col("_best.v").alias(value))
+    plan = plan_ranges(ranges, start, end)
+    pieces = checkpointed(disjoint_ranges(ranges, answers, plan, start, end))
+    found = range_join(points, pieces.withColumnsRenamed({start: "_start", end: "_end"}), point, "_start", "_end", how, plan)
+    return found.drop("_start", "_end")
 
 
 def range_lookup(points: DataFrame, ranges: DataFrame, point: str, value: str = "country_name",
-                 start: str = "start_ip", end: str = "end_ip", default=None,
-                 plan: RangePlan | None = None) -> DataFrame:
+                 start: str = "start_ip", end: str = "end_ip", default=None) -> DataFrame:
     """Keep every point row and attach at most one range value: that of the narrowest range.
 
-    The match is computed per distinct point and joined back on the point, so
-    repeated addresses are located once.  Unmatched points get ``default``.
+    Unmatched points, and null ones, get ``default``.
     """
-    best = narrowest_match(points, ranges, point, value, start, end, plan)
-    out = points.join(best, on=point, how="left")
-    if default is not None:
-        out = out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))
-    return out.select(*points.columns, value)
+    out = range_answers(points, ranges, point, [narrowest(F.col(value), start, end).alias(value)], start, end)
+    return out if default is None else out.withColumn(value, F.coalesce(value, F.lit(default)))
 
 
 def overlapping_pairs(ranges: DataFrame, key: list[str], start: str = "start_ip",
@@ -156,9 +185,8 @@ def coalesce_ranges(ranges: DataFrame, group: str, start: str = "start_ip", end:
     that touch a chunk edge are merged again across chunks, per group.
     """
     size = 1 << chunk_bits
-    good = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
     pieces = (
-        good.select(group, start, end)
+        _proper(ranges, start, end).select(group, start, end)
         .withColumn("_chunk", F.explode(F.sequence(_shr(F.col(start), chunk_bits), _shr(F.col(end), chunk_bits))))
         .select(
             group,

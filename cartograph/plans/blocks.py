@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartograph.config import checkpointed
 from cartograph.functions import is_named, parse_price
 from cartograph.functions.ipv4 import CIDR_PATTERN, with_cidr_bounds, with_ipv4_number
-from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_join
+from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_answers
 from cartograph.plans.enrich import numbered_purchases
 
 BLOCK_COLUMNS = ["network", "geoname_id", "registered_country_geoname_id", "represented_country_geoname_id",
@@ -87,7 +87,6 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     # Checkpointed: the block ranges are measured once and then joined.
     ranges = checkpointed(whole_blocks(blocks, "geoname_id", "is_anonymous_proxy"))
-    matched = range_join(numbers, ranges, "client_ip_number", how="left")
     best = F.min(
         F.struct(
             (-F.col("prefix")).alias("p"),
@@ -97,7 +96,7 @@ def most_specific_block(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
             F.col("is_anonymous_proxy").alias("is_anonymous_proxy"),
         )
     )
-    return matched.groupBy("client_ip_number").agg(best.alias("_b")).select(
+    return range_answers(numbers, ranges, "client_ip_number", [best.alias("_b")]).select(
         "client_ip_number", "_b.network", "_b.geoname_id", "_b.is_anonymous_proxy"
     )
 
@@ -108,13 +107,10 @@ def proxy_purchases(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     flagged = checkpointed(whole_blocks(blocks, "is_anonymous_proxy", "is_satellite_provider").where(
         (F.col("is_anonymous_proxy") == 1) | (F.col("is_satellite_provider") == 1)
     ))
-    numbers = pts.select("client_ip_number").where(F.col("client_ip_number").isNotNull()).distinct()
-    kinds = range_join(numbers, flagged, "client_ip_number").groupBy("client_ip_number").agg(
-        F.max(F.col("is_anonymous_proxy") == 1).alias("_proxy"),
-        F.max(F.col("is_satellite_provider") == 1).alias("_satellite"),
-    )
-    joined = pts.join(kinds, "client_ip_number").select("_proxy", "_satellite",
-                                                       parse_price("product_price").alias("price"))
+    kinds = [F.max(F.col("is_anonymous_proxy") == 1).alias("_proxy"),
+             F.max(F.col("is_satellite_provider") == 1).alias("_satellite")]
+    joined = range_answers(pts, flagged, "client_ip_number", kinds, how="inner").select(
+        "_proxy", "_satellite", parse_price("product_price").alias("price"))
     totals = joined.agg(
         F.count(F.when(F.col("_proxy"), 1)).alias("p_n"),
         F.sum(F.when(F.col("_proxy"), F.col("price"))).alias("p_s"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartograph.functions import parse_price
 from cartograph.functions.money import cents, mean_of_cents, round_money
 from cartograph.functions.ipv4 import with_ipv4_number
-from cartograph.operators.ranges import RangePlan, range_join, range_lookup
+from cartograph.operators.ranges import RangePlan, range_answers, range_join, range_lookup
 from cartograph.operators.ranking import top_k, top_k_per_group
 from cartograph.schemas import PURCHASE_FIELDS
 
@@ -52,16 +52,10 @@ def purchases_with_one_country(purchases: DataFrame, ranges: DataFrame, default=
 def unmatched_purchases(purchases: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows and spend of purchases without a country, by reason: invalid_ip or no_range."""
     pts = numbered_purchases(purchases, ["product_price", "client_ip"])
-    numbers = pts.select("client_ip_number").where(F.col("client_ip_number").isNotNull()).distinct()
-    matched = range_join(numbers, ranges.select("start_ip", "end_ip"), "client_ip_number").select(
-        "client_ip_number"
-    ).distinct().withColumn("_matched", F.lit(True))
-    flagged = pts.join(matched, "client_ip_number", "left")
-    reason = F.when(F.col("client_ip_number").isNull(), "invalid_ip").when(
-        F.col("_matched").isNull(), "no_range"
-    )
+    located = range_answers(pts, ranges.select("start_ip", "end_ip"), "client_ip_number", [F.count("*").alias("ranges")])
+    reason = F.when(F.col("client_ip_number").isNull(), "invalid_ip").when(F.col("ranges").isNull(), "no_range")
     return (
-        flagged.select(reason.alias("reason"), parse_price("product_price").alias("price"))
+        located.select(reason.alias("reason"), parse_price("product_price").alias("price"))
         .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("purchase_rows"), F.sum("price").alias("spend"))

@@ -11,6 +11,7 @@ from cartograph.operators.ranges import (
     RangePlan,
     coalesce_ranges,
     overlapping_pairs,
+    plan_ranges,
     range_join,
     range_lookup,
 )
@@ -54,6 +55,41 @@ def test_range_lookup_picks_narrowest(spark):
     assert got == {1: "wide", 2: "also", 3: "later", 4: "none", 5: "none", 6: "later"}
 
 
+def test_range_lookup_equals_brute_force(spark):
+    rng = random.Random(11)
+    space = 1 << 18
+    ranges = _random_ranges(rng, 80, space)
+    points = [(i, rng.randrange(space)) for i in range(500)] + [(500, None), (501, 0), (502, space - 1)]
+    pdf = spark.createDataFrame(points, "pid long, p long")
+    rdf = spark.createDataFrame(ranges, "start_ip long, end_ip long, country_name string")
+    got = {r["pid"]: r["country_name"] for r in range_lookup(pdf, rdf, "p").collect()}
+
+    def best(p):
+        held = [(e - s, -s, c) for s, e, c in ranges if p is not None and s is not None and s <= p <= e]
+        return min(held)[2] if held else None
+
+    assert got == {pid: best(p) for pid, p in points}
+
+
+def test_a_wide_range_leaves_buckets_narrow(spark):
+    blocks = spark.range(3000).selectExpr("id * 1024 AS start_ip", "id * 1024 + 255 AS end_ip")
+    wide = blocks.unionByName(spark.createDataFrame([(1 << 28, (1 << 29) - 1)], blocks.schema))
+    assert plan_ranges(blocks).bucket_bits == 8
+    assert plan_ranges(wide).bucket_bits == 10
+    assert not plan_ranges(wide, broadcast_max_bytes=1 << 20).broadcast
+    assert plan_ranges(blocks.limit(0)).broadcast
+
+
+@pytest.mark.parametrize("job", ["range_lookup", "unmatched_purchases", "proxy_purchases"])
+def test_purchases_are_located_without_a_shuffle(spark, data_root, job):
+    from cartograph.plans import jobs
+
+    plan = getattr(jobs, job)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    # Aggregates exchange their few partial sums, after the join.
+    below = plan[plan.index("BroadcastHashJoin"):]
+    assert "Exchange hashpartitioning" not in below and "SinglePartition" not in below
+
+
 def test_coalesce_ranges_brute_force(spark):
     rng = random.Random(3)
     rows = []
