@@ -99,6 +99,6 @@ def price_statistics(prices: DataFrame, column: str, low: float, high: float) ->
     return int(row[0]), float(row[1] or 0.0), float(row[2] or 0.0)
 
 
-def value_counts(df: DataFrame, column: str) -> dict[int, int]:
-    """Counts per value of a small-domain integer column (hours, minutes)."""
-    return {int(r[0]): int(r[1]) for r in df.where(F.col(column).isNotNull()).groupBy(column).count().collect()}
+def value_counts(counted: DataFrame, column: str) -> dict[int, int]:
+    """Counts per value of a small-domain integer column (hours, minutes), from rows that carry a ``count``."""
+    return {int(r[0]): int(r[1]) for r in counted.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("count")).collect()}

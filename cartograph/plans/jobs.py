@@ -9,8 +9,6 @@ stored, read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +25,7 @@ from cartograph.operators import sketches
 from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs
 from cartograph.plans import blocks as block_plans
 from cartograph.plans import enrich, lookup, reports
+from cartograph.plans.publish import Target, publish, run_reports, stacked, write_products
 from cartograph.schemas import PURCHASE_FIELDS
 from cartograph.sinks import files, tables
 from cartograph.sources.tables import shop_tables
@@ -176,13 +175,13 @@ def country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.country_spend(enrich.purchases_with_country(shop_tables(spark, data_dir).purchases, _ranges(spark, data_dir)))
 
 
-def top_countries_by_spend(spark: SparkSession, data_dir: str, k: int = 10, hosts_only: bool = True) -> DataFrame:
-    """Flagship report: store lookup and enriched purchases, rank countries, write the report."""
+def top_countries_by_spend(spark: SparkSession, data_dir: str, k: int = 10, hosts_only: bool = True,
+                           target: Target | None = None) -> DataFrame:
+    """Flagship report: store lookup and enriched purchases, rank countries, publish the report."""
     spend = enrich.country_spend(stored_purchases_with_country(spark, data_dir, hosts_only))
-    # k rows: checkpointed so the report is computed once for the folder and the caller.
+    # k rows: checkpointed so the report is computed once for the folder, the table and the caller.
     report = config.checkpointed(enrich.top_countries_by_spend(spend, k))
-    path = config.scratch_dir(spark, "top_countries_by_spend")
-    files.write_report(report, path)
+    publish(report, ["country_name"], config.scratch_dir(spark, "top_countries_by_spend"), target)
     return report
 
 
@@ -224,13 +223,10 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_counts(shop_tables(spark, data_dir).purchases)
 
 
-def top_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The top-k categories, checked against the target's rules and written as a report folder."""
-    from cartograph.sinks.checks import assert_exportable
-
+def top_categories(spark: SparkSession, data_dir: str, k: int = 10, target: Target | None = None) -> DataFrame:
+    """The top-k categories, checked and published to a report folder and the target table, if given."""
     report = config.checkpointed(reports.top_categories(shop_tables(spark, data_dir).purchases, k))
-    assert_exportable(report, ["product_category"])
-    files.write_report(report, config.scratch_dir(spark, "top_categories"))
+    publish(report, ["product_category"], config.scratch_dir(spark, "top_categories"), target)
     return report
 
 
@@ -242,12 +238,12 @@ def product_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_ranks(reports.product_counts(shop_tables(spark, data_dir).purchases))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 2, target: Target | None = None) -> DataFrame:
+    """The top-k products of each category, checked and published like ``top_categories``."""
     counts = reports.product_counts(shop_tables(spark, data_dir).purchases)
-    report = config.checkpointed(reports.top_products_per_category(counts, k, keep_rank=True))
-    files.write_grouped_sorted(report, config.scratch_dir(spark, "top_products"), ["product_category"],
-                               ["product_category", "product_rank"])
-    return report.drop("product_rank")
+    report = config.checkpointed(reports.top_products_per_category(counts, k))
+    publish(report, ["product_category", "product_name"], config.scratch_dir(spark, "top_products"), target, write_products)
+    return report
 
 
 def top_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,9 +369,9 @@ def export_report_jdbc(report: DataFrame, keys: list[str], url: str, table: str,
                        properties: dict[str, str] | None = None) -> None:
     """Check the report against the target's rules, then replace the target's rows."""
     from cartograph.sinks.checks import assert_exportable
-    from cartograph.sinks.jdbc import write_jdbc
+    from cartograph.sinks.jdbc import text_limits, write_jdbc
 
-    assert_exportable(report, keys)
+    assert_exportable(report, keys, max_key_length=text_limits(report.sparkSession, url, table, properties))
     write_jdbc(report, url, table, "overwrite", properties)
 
 
@@ -470,7 +466,7 @@ def fit_purchase_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ts = shop_tables(spark, data_dir).purchases.select(parse_timestamp("purchase_timestamp").alias("t"))
     times = ts.where(F.col("t").isNotNull()).select(F.hour("t").alias("hour"), F.minute("t").alias("minute"))
-    times = config.checkpointed(times)
+    times = config.checkpointed(times.groupBy("hour", "minute").count())
     rows = []
     for field, upper in (("hour", 24), ("minute", 60)):
         counts = value_counts(times, field)
@@ -510,40 +506,10 @@ def calibrated_synthetic_purchases(spark: SparkSession, data_dir: str, seed: int
 
 # --- the nightly command --------------------------------------------------------------------
 
-NIGHTLY_COLUMNS = ["report", "product_category", "product_name", "country_name", "purchase_count", "money_spending"]
-
-
-def nightly_report_frames(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """What builds each of the three reports, with the shared column layout; inputs are opened when one is built."""
-    from cartograph.schemas import MONEY
-
-    t = shop_tables(spark, data_dir)
-    null_text, null_count, null_money = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast(MONEY)
-    return {
-        "categories": lambda: reports.top_categories(t.purchases).select(
-            F.lit("categories").alias("report"), "product_category", null_text.alias("product_name"),
-            null_text.alias("country_name"), "purchase_count", null_money.alias("money_spending")),
-        "products": lambda: reports.top_products_per_category(reports.product_counts(t.purchases)).select(
-            F.lit("products").alias("report"), "product_category", "product_name",
-            null_text.alias("country_name"), "purchase_count", null_money.alias("money_spending")),
-        "countries": lambda: enrich.top_countries_by_spend(enrich.country_spend(
-            enrich.purchases_with_country(t.purchases, _ranges(spark, data_dir)))).select(
-            F.lit("countries").alias("report"), null_text.alias("product_category"), null_text.alias("product_name"),
-            "country_name", null_count.alias("purchase_count"), "money_spending"),
-    }
-
-
-def nightly_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the three reports, write each to its own folder, and return their union."""
-    out = out or config.scratch_dir(spark, "nightly")
-    # A few rows each: computed once for the folder and the caller.
-    frames = {name: config.checkpointed(build()) for name, build in nightly_report_frames(spark, data_dir).items()}
-    layout = {
-        "categories": ["product_category", "purchase_count"],
-        "products": ["product_category", "product_name", "purchase_count"],
-        "countries": ["country_name", "money_spending"],
-    }
-    for name, frame in frames.items():
-        files.write_report(frame.select(*layout[name]), f"{out}/{name}")
-    union = frames["categories"].unionByName(frames["products"]).unionByName(frames["countries"])
-    return union.select(*NIGHTLY_COLUMNS)
+def nightly_reports(spark: SparkSession, data_dir: str, out: str | None = None,
+                    targets: dict[str, Target] | None = None) -> DataFrame:
+    """Publish the three reports, each to its own folder below ``out``, and return them in one table."""
+    done, failed = run_reports(shop_tables(spark, data_dir), out or config.scratch_dir(spark, "nightly"), targets)
+    if failed:
+        raise RuntimeError(f"reports failed: {failed}")
+    return stacked(spark, done)

@@ -1,13 +1,18 @@
-"""The nightly command writes three report folders and replaces rows of keyed tables."""
+"""The reports command fills report folders and replaces rows of keyed tables."""
 
 from __future__ import annotations
 
+import os
 import uuid
+from decimal import Decimal
 
-from cartograph.cli import run_nightly
+import pytest
+
+from cartograph.cli import main
 from cartograph.plans import jobs
+from cartograph.plans.publish import Target, publish, run_reports
 from cartograph.sinks.files import read_report
-from pyspark.sql import types as T
+from cartograph.sources.tables import shop_tables
 
 
 def _derby(spark, ddl):
@@ -21,30 +26,65 @@ def _derby(spark, ddl):
     return url
 
 
-def test_nightly_reports_to_folders_and_tables(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
-    url = _derby(spark, [
-        "CREATE TABLE top_categories (product_category VARCHAR(50) NOT NULL PRIMARY KEY, purchase_count BIGINT)",
-        "CREATE TABLE top_countries (country_name VARCHAR(50) NOT NULL PRIMARY KEY, money_spending DECIMAL(22,2))",
-    ])
-    status = run_nightly(spark, data, scratch, url)
-    # The products report has no target table here (and long product names), so it fails on its own.
-    assert status["categories"] == "ok" and status["countries"] == "ok"
-    assert status["products"].startswith("failed")
-    schema = T.StructType([T.StructField("product_category", T.StringType()),
-                           T.StructField("purchase_count", T.LongType())])
-    folder = sorted(map(tuple, read_report(spark, f"{scratch}/categories", schema).collect()))
-    table = sorted(map(tuple, jobs.read_target(spark, url, "top_categories",
-                                               ["product_category", "purchase_count"]).collect()))
-    assert folder == table and len(table) == 10
-    assert run_nightly(spark, data, scratch, url)["countries"] == "ok"
-    assert jobs.read_target(spark, url, "top_countries", ["country_name", "money_spending"]).count() == 10
+# Derby's primary keys ignore trailing spaces, which tell some of the shop's products apart.
+TABLES = [
+    "CREATE TABLE by_category (product_category VARCHAR(50) NOT NULL PRIMARY KEY, purchase_count BIGINT)",
+    "CREATE TABLE by_product (product_category VARCHAR(50) NOT NULL, product_name VARCHAR(600) NOT NULL, "
+    "purchase_count BIGINT)",
+    "CREATE TABLE by_country (country_name VARCHAR(50) NOT NULL PRIMARY KEY, money_spending DECIMAL(22,2))",
+]
 
 
-def test_export_refuses_rows_that_break_the_target_rules(spark):
-    import pytest
-    from decimal import Decimal
+def test_reports_fill_folders_and_tables(spark, data_root, scratch):
+    url = _derby(spark, TABLES)
+    arguments = ["--data", f"{data_root}/sf0.001", "--out", scratch, "--jdbc-url", url, "--exact-keys",
+                 "--table", "categories=by_category", "--table", "products=by_product", "--table", "countries=by_country"]
+    for _ in range(2):  # the second run replaces
+        assert main(arguments) == 0
+    for report, table, columns in [
+        ("categories", "by_category", "product_category string, purchase_count long"),
+        ("products", "by_product", "product_category string, product_name string, purchase_count long"),
+        ("countries", "by_country", "country_name string, money_spending decimal(22,2)"),
+    ]:
+        schema = spark.createDataFrame([], columns).schema
+        folder = sorted(map(tuple, read_report(spark, f"{scratch}/{report}", schema).collect()))
+        stored = sorted(map(tuple, jobs.read_target(spark, url, table, schema.names).collect()))
+        assert folder == stored and len(stored) >= 10
+
+
+def test_one_report_from_landed_text(spark, scratch):
+    # Made-up purchase lines, in day folders with and without leading zeros.
+    for day, lines in {"2019/03/29": ["pen,1.50,2019-03-29T09:15:00,office,10.0.0.1", "ink,2.00,2019-03-29T09:16:00,office,10.0.0.9"],
+                       "2019/4/1": ["cup,7.25,2019-4-1T10:00:00,home,10.0.1.7"]}.items():
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/raw/{day}")
+    spark.createDataFrame([("network,geoname_id,registered_country_geoname_id,represented_country_geoname_id,"
+                            "is_anonymous_proxy,is_satellite_provider\n10.0.0.0/24,1,1,,0,0\n10.0.1.0/24,2,2,,0,0",)],
+                          "value string").coalesce(1).write.text(f"{scratch}/blocks")
+    spark.createDataFrame([("geoname_id,locale_code,continent_code,continent_name,country_iso_code,country_name,"
+                            "is_in_european_union\n1,en,EU,Europe,AA,Alphaland,1\n2,en,EU,Europe,BB,Betaland,0",)],
+                          "value string").coalesce(1).write.text(f"{scratch}/locations")
+    out = f"{scratch}/out"
+    assert main(["--purchases", f"{scratch}/raw", "--blocks", f"{scratch}/blocks", "--locations", f"{scratch}/locations",
+                 "--out", out, "--report", "countries"]) == 0
+    assert sorted(r[0] for r in spark.read.text(f"{out}/countries").collect()) == ["Alphaland,3.50", "Betaland,7.25"]
+    assert os.listdir(out) == ["countries"]
 
+
+def test_refused_names_leave_folder_and_table_untouched(spark, scratch):
+    url = _derby(spark, TABLES)
+    target = Target(url, "by_country")
+    schema = "country_name string, money_spending decimal(22,2)"
+    publish(spark.createDataFrame([("Alphaland", Decimal("1.50"))], schema), ["country_name"], f"{scratch}/r", target)
+    # Made-up names: one character over the table's limit, and two that the table's key cannot tell apart.
+    for names in (["x" * 51], ["Betaland", "Betaland "]):
+        with pytest.raises(ValueError):
+            bad = spark.createDataFrame([(name, Decimal("2.00")) for name in names], schema)
+            publish(bad, ["country_name"], f"{scratch}/r", target)
+    assert [r[0] for r in spark.read.text(f"{scratch}/r").collect()] == ["Alphaland,1.50"]
+    assert jobs.read_target(spark, url, "by_country", ["country_name", "money_spending"]).count() == 1
+
+
+def test_export_refuses_rows_that_break_the_target_rules(spark):
     url = _derby(spark, ["CREATE TABLE top_countries (country_name VARCHAR(50) NOT NULL PRIMARY KEY, "
                          "money_spending DECIMAL(22,2))"])
     good = spark.createDataFrame([("Alphaland", Decimal("1.50"))], "country_name string, money_spending decimal(22,2)")
@@ -75,5 +115,5 @@ def test_store_table_modes(spark, scratch):
 def test_broken_blocks_leave_the_other_reports(spark, data_root, scratch):
     data = f"{scratch}/shop"
     spark.read.parquet(f"{data_root}/sf0.001/purchase_events.parquet").write.parquet(f"{data}/purchase_events.parquet")
-    status = run_nightly(spark, data, f"{scratch}/out")
-    assert status["categories"] == status["products"] == "ok" and status["countries"].startswith("failed")
+    done, failed = run_reports(shop_tables(spark, data), f"{scratch}/out")
+    assert set(done) == {"categories", "products"} and set(failed) == {"countries"}
