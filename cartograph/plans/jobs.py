@@ -24,7 +24,7 @@ from cartograph.functions.text import iso_timestamp
 from cartograph.operators import sketches
 from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs
 from cartograph.plans import blocks as block_plans
-from cartograph.plans import enrich, lookup, reports
+from cartograph.plans import enrich, lookup, profiles, reports
 from cartograph.plans.publish import Target, publish, run_reports, stacked, write_products
 from cartograph.schemas import PURCHASE_FIELDS
 from cartograph.sinks import files, tables
@@ -286,6 +286,14 @@ def dedupe_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(deduped.schema).parquet(path).select(*PURCHASE_FIELDS, "purchase_date", "copies")
 
 
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.product_catalog(shop_tables(spark, data_dir).purchases)
+
+
+def purchase_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return profiles.purchase_sessions(shop_tables(spark, data_dir).purchases, gap_minutes)
+
+
 # --- raw lines ------------------------------------------------------------------------------
 
 def parse_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartograph.config import checkpointed
-
+from cartograph.functions import parse_price
+from cartograph.functions.ipv4 import with_ipv4_number
+from cartograph.operators.ranges import range_lookup
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 FILES_PER_TASK = 8
@@ -88,8 +91,52 @@ def write_day_partitions(df: DataFrame, path: str, days_only: bool = False) -> N
 
 def backfill_day(daily: DataFrame, path: str, day: datetime.date) -> None:
     """Recompute one stored day: overwrite only that day's partition, also when the day has no rows any more."""
-    rows = daily.where(F.col("purchase_date") == F.lit(day)).drop("purchase_date")
-    rows.write.mode("overwrite").parquet(f"{path}/purchase_date={day}")
+    write_day(daily.where(F.col("purchase_date") == F.lit(day)), path, day)
+
+
+def write_day(rows: DataFrame, path: str, day: datetime.date | None) -> None:
+    """Replace the files of one day's partition, also by none."""
+    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+    rows.drop("purchase_date").write.mode("overwrite").parquet(f"{path}/purchase_date={name}")
+
+
+def erase_clients(spark: SparkSession, path: str, schema: StructType, clients: list[str]) -> DataFrame:
+    """Erase all purchases of the addresses ``clients`` from a day-partitioned table; returns what is left.
+
+    Addresses are compared by number, outer spaces aside.  Only days that hold
+    such a row are rewritten; their remaining rows are checkpointed first, so
+    a lost run can be repeated.
+    """
+    stored = spark.read.schema(schema).parquet(path)
+    asked = with_ipv4_number(spark.createDataFrame([(client,) for client in clients], "asked string").select(F.trim("asked").alias("asked")),
+                             "asked", "number").select("number").where("number is not null").distinct()
+    numbered = with_ipv4_number(stored.withColumn("_address", F.trim("client_ip")), "_address", "_number")
+    marked = numbered.join(F.broadcast(asked.withColumn("_erased", F.lit(True))), F.col("_number") == F.col("number"), "left")
+    hit = [r[0] for r in marked.where("_erased").select("purchase_date").distinct().collect()]
+    if hit:
+        dated = F.col("purchase_date").isin([day for day in hit if day is not None])
+        touched = F.coalesce(dated, F.lit(None in hit))
+        left = checkpointed(marked.where(touched & F.col("_erased").isNull()).select(*stored.columns))
+        write_day_partitions(left, path, days_only=True)
+        for day in set(hit) - {r[0] for r in left.select("purchase_date").distinct().collect()}:
+            write_day(left.limit(0), path, day)
+    return spark.read.schema(schema).parquet(path)
+
+
+def move_to_release(spark: SparkSession, path: str, schema: StructType, ranges: DataFrame) -> DataFrame:
+    """Give stored purchases (``client_ip_number``, ``country_name``) the countries of a new lookup.
+
+    Days in which a purchase moved are rewritten.  Returns per old and new
+    country the purchases that moved and their money.
+    """
+    stored = spark.read.schema(schema).parquet(path).withColumnRenamed("country_name", "old_country")
+    located = checkpointed(range_lookup(stored, ranges, "client_ip_number"))
+    moved = located.where(~F.col("old_country").eqNullSafe(F.col("country_name")))
+    days = moved.select(F.col("purchase_date").alias("day")).distinct()
+    changed = located.join(days, F.col("purchase_date").eqNullSafe(F.col("day")), "left_semi")
+    write_day_partitions(changed.select(*schema.names), path, days_only=True)
+    return moved.groupBy("old_country", F.col("country_name").alias("new_country")).agg(
+        F.count("*").alias("purchase_count"), F.sum(parse_price("product_price")).alias("money_spending"))
 
 
 def merge_day_counts(purchases: DataFrame, store: str, days: list[datetime.date]) -> None:

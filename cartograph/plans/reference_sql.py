@@ -319,3 +319,28 @@ UNION ALL
 SELECT 'products', product_category, product_name, NULL, purchase_count, NULL FROM ({TOP_PRODUCTS_SQL})
 UNION ALL
 SELECT 'countries', NULL, NULL, country_name, NULL, money_spending FROM ({TOP_COUNTRIES_SQL})"""
+
+
+_PRODUCT_KEY = "translate(trim(product_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+PRODUCT_CATALOG_SQL = f"""WITH p AS (
+  SELECT *, {_PRODUCT_KEY} AS product_key, {_PRODUCT_KEY.replace('product_name', 'product_category')} AS category_key
+  FROM purchase_events WHERE product_name IS NOT NULL),
+names AS (SELECT product_key, product_name, row_number() OVER (PARTITION BY product_key ORDER BY count(*) DESC, product_name) AS rn
+          FROM p GROUP BY product_key, product_name),
+homes AS (SELECT product_key, category_key, row_number() OVER (PARTITION BY product_key ORDER BY count(*) DESC, category_key) AS rn
+          FROM p WHERE category_key IS NOT NULL GROUP BY product_key, category_key)
+SELECT p.product_key, n.product_name, count(DISTINCT p.product_name)::BIGINT AS spellings, h.category_key,
+  count(*)::BIGINT AS purchase_count, min(purchase_date) AS first_date, max(purchase_date) AS last_date
+FROM p JOIN names n ON p.product_key = n.product_key AND n.rn = 1
+LEFT JOIN homes h ON p.product_key = h.product_key AND h.rn = 1
+GROUP BY p.product_key, n.product_name, h.category_key"""
+
+PURCHASE_SESSIONS_SQL = f"""WITH {_NUMBERED},
+t AS (SELECT client_ip_number, {TIMESTAMP_DUCKDB.format(x='purchase_timestamp')} AS ts, product_name, {_PRICE} AS price FROM numbered),
+gaps AS (SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY client_ip_number ORDER BY ts) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+         FROM t WHERE client_ip_number IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY client_ip_number ORDER BY ts) AS visit FROM gaps)
+SELECT client_ip_number, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS purchase_count,
+  count(DISTINCT product_name)::BIGINT AS distinct_products, sum(price)::DECIMAL(22,2) AS money_spending
+FROM s GROUP BY client_ip_number, visit"""
