@@ -17,8 +17,6 @@ IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 # An IPv4 address, a slash and a prefix of one or two digits.
 CIDR_PATTERN = r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})/([0-9]{1,2})\z"
 
-MAX_IPV4 = 4294967295
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

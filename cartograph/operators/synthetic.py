@@ -1,15 +1,14 @@
 """Load-test purchase tables of any size, generated by Spark itself.
 
 Every random draw is a hash of the row id, the seed and a tag, so a table is
-the same whatever the partitioning.  Truncated normals take the first of 16
-independent draws that falls in range (the chance that none does is below
-1e-20 for the producer's models); Box-Muller turns uniform pairs into normals.
+the same whatever the partitioning.  Truncated normals come straight from their
+quantiles: a uniform draw picks a place between two neighbours of a fine table.
 """
 
 from __future__ import annotations
 
 import datetime
-import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from cartograph.operators.sequence import with_prefix_sum
 from cartograph.operators.sizing import bounded_broadcast
 from cartograph.schemas import PRICE
 
-DRAWS = 16
+#: Steps of the table of quantiles.
+QUANTILES = 1024
 CANDIDATE_BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -31,19 +31,28 @@ def uniform(seed: int, tag: str, id_col: str = "id") -> Column:
     return uniform_hash(seed, F.col(id_col), F.lit(tag))
 
 
-def _normal(seed: int, tag: str, k: int, id_col: str) -> Column:
-    u1 = uniform(seed, f"{tag}:{k}:a", id_col)
-    u2 = uniform(seed, f"{tag}:{k}:b", id_col)
-    return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * math.pi * u2)
+def truncated_quantiles(mu: float, sigma: float, low: float, high: float) -> list[float]:
+    """Values below which 0, 1/QUANTILES, ... 1 of a normal cut to [low, high] lie."""
+    # Measured in the lower tail, where small chances keep their digits.
+    if low + high > 2 * mu:
+        return [2 * mu - q for q in reversed(truncated_quantiles(mu, sigma, 2 * mu - high, 2 * mu - low))]
+    normal = NormalDist(mu, max(sigma, 1e-9))
+    first, last = normal.cdf(low), normal.cdf(high)
+    if last <= first:  # all of it lies beyond the upper end
+        return [high] * (QUANTILES + 1)
+    inner = (first + (last - first) * i / QUANTILES for i in range(1, QUANTILES))
+    return [low, *(min(max(normal.inv_cdf(p), low), high) for p in inner), high]
 
 
 def truncated_floor_normal(seed: int, tag: str, mu: float, sigma: float, low: float, high: float,
                            step: float, id_col: str = "id") -> Column:
-    """floor(normal(mu, sigma) / step) * step, redrawn until within [low, high]."""
-    draws = [F.floor((F.lit(mu) + F.lit(sigma) * _normal(seed, tag, k, id_col)) / step) * step for k in range(DRAWS)]
-    inside = [F.when(d.between(low, high), d) for d in draws]
-    fallback = F.lit(min(max(math.floor(mu / step) * step, low), high))
-    return F.coalesce(*inside, fallback)
+    """floor(normal(mu, sigma) / step) * step of a normal cut so that the result lies within [low, high]."""
+    table = F.split(F.lit(",".join(map(repr, truncated_quantiles(mu, sigma, low, high + step)))), ",").cast("array<double>")
+    place = uniform(seed, tag, id_col) * QUANTILES
+    at = F.floor(place).cast("int")
+    below, above = F.get(table, at), F.get(table, at + 1)
+    value = below + (above - below) * (place - at)
+    return F.greatest(F.lit(low), F.least(F.lit(high), F.floor(value / step) * step))
 
 
 def event_times(seed: int, first_day: datetime.date, days: int, hour_model: tuple[float, float],

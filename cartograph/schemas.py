@@ -45,9 +45,3 @@ FEED_LINE = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
 ])
-
-RANGES = T.StructType([
-    T.StructField("start_ip", T.LongType()),
-    T.StructField("end_ip", T.LongType()),
-    T.StructField("country_name", T.StringType()),
-])

@@ -19,9 +19,3 @@ def store_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") -
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a staging table if it exists; a missing table is not an error."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a catalog database if missing."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")

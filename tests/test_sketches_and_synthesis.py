@@ -102,3 +102,31 @@ def test_floored_normal_fit_recovers_parameters():
             n += 1
     mu, sigma = fit_floored_normal(counts, 24)
     assert abs(mu - 12) < 0.3 and abs(sigma - 6) < 0.3
+
+
+def test_truncated_draws_follow_the_cut_normal(spark):
+    from statistics import NormalDist
+
+    from cartograph.operators.synthetic import truncated_floor_normal
+
+    # A usual model, a flat one and one whose centre lies outside.
+    for mu, sigma in [(12.0, 6.0), (12.0, 500.0), (-6.0, 8.0)]:
+        drawn = spark.range(40_000).select(truncated_floor_normal(3, "hour", mu, sigma, 0, 23, 1).cast("int").alias("h"))
+        counts = {r[0]: r[1] for r in drawn.groupBy("h").count().collect()}
+        normal = NormalDist(mu, sigma)
+        whole = normal.cdf(24) - normal.cdf(0)
+        assert set(counts) <= set(range(24))
+        for h in range(24):
+            assert abs(counts.get(h, 0) / 40_000 - (normal.cdf(h + 1) - normal.cdf(h)) / whole) < 0.01
+
+
+def test_calibrated_purchases_follow_the_observed_mix(spark, data_root):
+    from cartograph.plans import jobs
+
+    data = f"{data_root}/sf0.001"
+    made, seen = jobs.calibrated_synthetic_purchases(spark, data), jobs.category_counts(spark, data)
+    n = made.count()
+    assert n == spark.read.parquet(f"{data}/purchase_events.parquet").count()
+    share = {r[0]: r[1] / n for r in made.groupBy("product_category").count().collect()}
+    for r in seen.collect():
+        assert abs(share.get(r["product_category"], 0) - r["purchase_count"] / n) < 0.03
