@@ -3,7 +3,7 @@
 A cluster names a shared folder in ``spark.checkpoint.dir``; jobs that need
 scratch space (stored lookups, stream checkpoints, report folders when the
 caller gives none) make a fresh sub-folder there.  Only when the setting is
-absent, as in a local test session, is a folder of our own chosen and set.
+absent, as in a local test session, is a folder of our own chosen.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     machines cannot see a folder local to the driver.  A local-mode session
     without the setting gets a fresh local folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="cartograph-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = context.getCheckpointDir() or tempfile.mkdtemp(prefix="cartograph-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
