@@ -131,6 +131,7 @@ def _compare(similarity: float):
         n = len(group)
         sets = [np.frombuffer(g["grams"], np.uint32) for g in group]
         values = np.stack([np.frombuffer(g["minhashes"], np.uint16) for g in group])
+        bands = np.stack([np.frombuffer(g["bands"], np.int64) for g in group])
         side = np.array([g["block"] == g["high"] for g in group])
         across = group[0]["low"] != group[0]["high"]
         band = group[0]["bucket"] >> 56
@@ -151,10 +152,9 @@ def _compare(similarity: float):
                 others = others[side[others] != side[i]]
             # No more than this can be shared by sets of such different sizes.
             others = others[np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i])]
-            # A pair belongs to the first band in which it agrees.
+            # A pair belongs to the first band in which it agrees, by the keys that it meets by.
             if band and len(others):
-                early = values[others, : band * BAND_ROWS] == values[i, : band * BAND_ROWS]
-                others = others[~early.reshape(len(others), band, BAND_ROWS).all(2).any(1)]
+                others = others[~(bands[others, :band] == bands[i, :band]).any(1)]
             agreed = np.zeros(len(others), np.int64)
             for seen, least in fewest.items():
                 if not len(others):
@@ -193,16 +193,19 @@ def _compare(similarity: float):
 
 
 def _payload(words: int):
-    """The n-gram set (32 bits of each hash) and the MinHash values (16 bits of each) of each text."""
+    """The n-gram set (32 bits of each hash), the MinHash values (16 bits of each) and the band keys of each text."""
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 18):
             sets = [shingles(text, words) for text in batch.column(2).to_pylist()]
-            values = (minhashes(sets) >> np.uint64(48)).astype(np.uint16)
+            values = minhashes(sets)
+            # The least of many hashes is small: its upper bits tell values apart only once they are mixed.
+            short = ((values ^ (values >> np.uint64(29))) * MIX >> np.uint64(48)).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1),
                 pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary()),
-                pa.array([v.tobytes() for v in values], pa.binary()),
-            ], names=["class", "copies", "grams", "minhashes"])
+                pa.array([v.tobytes() for v in short], pa.binary()),
+                pa.array([k.tobytes() for k in band_keys(values)], pa.binary()),
+            ], names=["class", "copies", "grams", "minhashes", "bands"])
 
     return load
 
@@ -227,7 +230,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = meetings.select("class").distinct().join(classes.drop("bands"), "class")
     texts = docs.groupBy(_text_key(text_col).alias("text_key")).agg(F.first(text_col).alias("text"))
     loaded = wanted.join(texts, "text_key").select("class", "copies", "text").mapInArrow(
-        _payload(words), "class binary, copies long, grams binary, minhashes binary")
+        _payload(words), "class binary, copies long, grams binary, minhashes binary, bands binary")
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = meetings.withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn(

@@ -108,6 +108,16 @@ def test_near_copies_match_brute_force(docs, monkeypatch, block):
     assert sorted((str(r.doc_id), r.links, 1e9 if r.class_id is None else r.class_id) for r in found) == expected
 
 
+def test_near_copies_of_long_texts_are_found(spark):
+    rng, pairs = random.Random(5), []
+    for _ in range(12):
+        text = words(rng, 64_500, of=1_000_000).split()
+        # The two share 55,500 of 64,500 runs of words, a similarity of 0.86.
+        pairs += [" ".join(text[:60_000]), " ".join(text[4_500:])]
+    found = similar_documents(spark.createDataFrame(list(enumerate(pairs)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in found} == {i: (i - i % 2, 1) for i in range(24)}
+
+
 def test_one_near_copy_stays(docs):
     rows = odd_rows()
     texts = [r[1] or "" for r in rows]
