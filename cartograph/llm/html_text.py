@@ -19,7 +19,10 @@ from cartograph.llm.arrow import slices
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>""", re.DOTALL)
-HIDING = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.IGNORECASE)
+#: A name and its value, in double quotes, single quotes or none.
+ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+HIDING_NAME = re.compile("hidden|style", re.IGNORECASE)
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 
 INNER_LINE = re.compile(r"\n(?=[^\n])")
 
@@ -46,6 +49,19 @@ BOXES = CELLS | {"li", "pre", "table", "html"}
 WIDEST = 60
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element's attributes hide it: ``hidden`` with any value, or its ``style``.
+
+    Inputs of type hidden hold no text, and the type hides no other element.
+    """
+    if not HIDING_NAME.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of repeated attributes the first counts
+    return "hidden" in values or HIDING_STYLE.search(unescape(values.get("style", ""))) is not None
+
+
 class Element:
     """An open element; boxes gather their content, which is text, numbers of line breaks, and finished blocks."""
 
@@ -127,7 +143,7 @@ class Page:
             self._end_implied(*ENDS[tag])
         elif self.open[-1].tag == "head" and tag not in UNSEEN | VOID:
             self.close(len(self.open) - 1)
-        hidden = self.open[-1].hidden or tag in UNSEEN or bool(attributes and HIDING.search(attributes))
+        hidden = self.open[-1].hidden or tag in UNSEEN or hides(attributes)
         if not hidden:
             if tag == "br":
                 self.boxes[-1].items.append(1)

@@ -206,6 +206,25 @@ def test_visible_text_is_laid_out():
     assert render("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("attributes, shown", [
+    ('title="The hidden cost"', True),
+    ('class="nav hidden md:block"', True),
+    ("data-note='display: none' title=\"visibility:hidden\"", True),
+    ('data-type=hidden aria-hidden="false"', True),
+    ('style="color: red" title="a > b" style="display:none"', True),
+    ('style="background: url(hidden.png); display: block"', True),
+    ("title=the\u00a0hidden\u00a0cost", True),
+    ("hidden", False),
+    ('class="a"HIDDEN=""', False),
+    ('title="x" style = "color:red; Display : none"', False),
+    ("style=visibility:hidden", False),
+    ("style='display&#58;none'", False),
+])
+def test_only_hiding_attributes_hide(attributes, shown):
+    for tag in ("body", "div", "a"):
+        assert render(f"<{tag} {attributes}>some text</{tag}>") == ("some text" if shown else "")
+
+
 def test_languages_and_toxicity_of_held_out_rows(spark):
     rng = random.Random(5)
     stems = {"aa": ["bak", "tor", "min"], "bb": ["schl", "zig", "ung"]}
