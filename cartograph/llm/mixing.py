@@ -9,7 +9,7 @@ with 0.4 of the source's words, a second time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartograph.config import checkpointed
@@ -18,6 +18,8 @@ from cartograph.operators.sizing import bounded_broadcast
 
 #: A source's documents are dealt over this many bins; a fraction of a source is taken as whole bins.
 BINS = 4096
+#: Bins that one number marks, a bit for each.
+BITS = 64
 MAX_BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,21 +60,36 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
 
 
 def _again(bins: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source the bins taken once more for the fraction of its target: all up to ``cut``, and ``extra``.
+    """Per source the bins taken once more for the fraction of its target, as the bits of ``again``.
 
-    ``extra`` is the one later bin whose size comes nearest to what is still missing.
+    Each bin in turn is taken if it fits into what is still missing.  The
+    smallest bin left out is taken as well where that comes nearer to the target.
     """
-    upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    summed = bins.withColumn("upto", F.sum("bin_size").over(upto)).join(
-        targets, F.col("source").eqNullSafe(F.col("of")))
-    fits = F.col("upto") <= F.col("rest")
-    filled = summed.withColumn("missing", F.col("rest") - F.coalesce(
-        F.max(F.when(fits, F.col("upto"))).over(Window.partitionBy("source")), F.lit(0)))
-    off = F.abs(F.col("bin_size") - F.col("missing"))
-    return filled.groupBy("of", "source_size", "target", "whole").agg(
-        F.coalesce(F.max(F.when(fits, F.col("bin"))), F.lit(-1)).alias("cut"),
-        F.min_by("bin", F.when(~fits & (off < F.col("missing")), F.struct(off, "bin"))).alias("extra"),
-    )
+    dealt = bins.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("bin", "bin_size"))).alias("bins"))
+    start = F.struct(
+        F.col("rest").cast("double").alias("missing"), F.array().cast("array<int>").alias("taken"),
+        F.lit(None).cast("struct<size: bigint, bin: int>").alias("left"))
+
+    def step(seen, this):
+        taken = F.struct((seen["missing"] - this["bin_size"]).alias("missing"),
+                         F.concat(seen["taken"], F.array(this["bin"])).alias("taken"), seen["left"].alias("left"))
+        left = F.least(seen["left"], F.struct(this["bin_size"].alias("size"), this["bin"].alias("bin")))
+        return F.when(this["bin_size"] <= seen["missing"], taken).otherwise(
+            F.struct(seen["missing"].alias("missing"), seen["taken"].alias("taken"), left.alias("left")))
+
+    def nearest(end):
+        closer = end["left"]["size"] - end["missing"] < end["missing"]
+        return F.when(closer, F.concat(end["taken"], F.array(end["left"]["bin"]))).otherwise(end["taken"])
+
+    def marks(taken):
+        return F.transform(F.sequence(F.lit(0), F.lit(BINS // BITS - 1)), lambda number: F.aggregate(
+            F.filter(taken, lambda b: F.floor(b / BITS) == number), F.lit(0).cast("long"),
+            lambda bits, b: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b % BITS))))
+
+    # The array of one element has the bins walked once, not for each number.
+    taken = F.array(F.aggregate("bins", start, step, nearest))
+    return dealt.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+        "of", "source_size", "target", "whole", F.transform(taken, marks)[0].alias("again"))
 
 
 def mix(docs: DataFrame, weights: list[float], budget_ratio: float = 1.5, max_epochs: float = 2.0, seed: int = 0,
@@ -101,9 +118,9 @@ def mix(docs: DataFrame, weights: list[float], budget_ratio: float = 1.5, max_ep
         (F.col("target") - F.col("whole") * F.col("size")).alias("rest"))
     plan = bounded_broadcast(checkpointed(_again(bins, targets)), MAX_BROADCAST_SOURCES)
 
-    again = (F.col("bin") <= F.col("cut")) | F.coalesce(F.col("bin") == F.col("extra"), F.lit(False))
+    again = F.getbit(F.get("again", F.floor(F.col("bin") / BITS).cast("int")), F.col("bin") % BITS)
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "epochs", F.when(F.col("size") > 0, F.col("whole") + again.cast("int")).otherwise(0))
+        "epochs", F.when(F.col("size") > 0, F.col("whole") + again).otherwise(0))
     return placed.select(
         F.col("id").alias(id_col), *(["row"] if keep else []), "size", "source_size", "target", "epochs",
         (F.col("epochs") * F.col("size")).cast("long").alias("taken"),

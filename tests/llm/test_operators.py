@@ -138,6 +138,13 @@ def test_sources_near_their_targets(docs):
     assert sorted(map(str, mixed.values.tolist())) == sorted(map(str, again.values.tolist()))
 
 
+def test_one_long_document_leaves_its_source_near_the_target(spark):
+    rows = [(1000 * s + i, "w " * (300 if i else 30_000), f"s{s}") for s in range(20) for i in range(101)]
+    mixed = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [1], budget_ratio=1.3).toPandas()
+    sources = mixed.groupby(mixed["doc_id"] // 1000).agg(target=("target", "first"), taken=("taken", "sum"))
+    assert ((sources["taken"] - sources["target"]).abs() <= 300).all()
+
+
 def test_water_filling_redistributes(spark):
     rows = [(i, "w " * n, s) for i, (n, s) in enumerate([(10, "a"), (100, "b"), (90, "c")])]
     mixed = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [3, 1, 2]).toPandas()
