@@ -212,14 +212,16 @@ def _payload(words: int):
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                       similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: id, ``class_id``, ``links``, ``text_links`` and ``text_key``.
+    """One row per document: id, ``class_id``, ``links``, ``text_links``, ``text_key`` and ``group_key``.
 
     Documents belong together when linked through documents of at least the
     given similarity; ``class_id`` is the smallest id among them.  ``links``
     counts the documents that a document is similar to, copies included,
     ``text_links`` the different n-gram sets among them.  Null texts and texts
     without words are similar to nothing; their class is their own id.
-    ``text_key`` is the MD5 digest of the text.  Other columns are not read.
+    ``text_key`` is the MD5 digest of the text.  ``group_key`` tells groups
+    apart even where ids repeat; it is null for texts without words.  Other
+    columns are not read.
     """
     sketches = checkpointed(_sketches(docs, id_col, text_col, words))
     classes = sketches.where("class is not null").groupBy("class").agg(
@@ -251,19 +253,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     smallest = rows.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))
     return rows.join(smallest, "root", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("texts", F.lit(0)).alias("text_links"), "text_key")
+        F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("texts", F.lit(0)).alias("text_links"), "text_key",
+        F.col("root").alias("group_key"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                      similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of ``similar_documents``, every column unchanged.
+    """``docs`` with one document of each group of ``similar_documents``, every column unchanged.
 
     The document with the smallest id stays; of rows with equal texts, one
     does, also when the texts hold no words.
     """
     marks = similar_documents(docs, id_col, text_col, words, similarity)
     first = F.struct(F.col(id_col).isNull(), id_col, "text_key")
-    grouped = F.struct("class_id", F.when(F.col("class_id").isNull() | (F.col("links") == 0), F.col("text_key")))
+    grouped = F.struct("group_key", F.when(F.col("group_key").isNull(), F.col("text_key")))
     stay = marks.groupBy(grouped.alias("group")).agg(F.min(first)["text_key"].alias("stay_key")).select("stay_key").distinct()
     whole = docs.select(_text_key(text_col).alias("text_key"), F.struct(*docs.columns).alias("row"))
     # Repeated texts collapse before and after the shuffle; the join needs no other one.

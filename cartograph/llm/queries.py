@@ -44,7 +44,7 @@ def held_out(id_col: str, parts: int, part: int) -> F.Column:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents joined by overlapping word 5-grams: class and number of links of each."""
-    return similar_documents(read_table(spark, data_dir, "documents")).drop("text_key")
+    return similar_documents(read_table(spark, data_dir, "documents")).drop("text_key", "group_key")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

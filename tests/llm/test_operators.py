@@ -127,6 +127,15 @@ def test_one_near_copy_stays(docs):
     assert stay.columns == docs.columns and stay.count() == expected
 
 
+def test_groups_that_share_an_id_keep_one_document_each(spark):
+    rng, rows = random.Random(8), []
+    for other in (2, 3):
+        text = words(rng, 200)
+        rows += [(1, text), (other, text + " more")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([rows[0][1], rows[2][1]])
+
+
 def test_sources_near_their_targets(docs):
     mixed = mix(docs, [3, 1, 2]).toPandas()
     assert len(mixed) == len(odd_rows())
