@@ -87,13 +87,13 @@ def learn(counts: np.ndarray, names: list[str], seed: int = 0) -> Languages:
 
 
 def training_counts(docs: DataFrame, text_col: str, lang_col: str, most: int) -> tuple[np.ndarray, list[str]]:
-    """Trigram counts and languages of a seeded draw with equally many texts of each language."""
+    """Trigram counts and languages of a seeded draw with equally many texts of each language, repeated ones once."""
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text", 0.01).alias("n"))
     share = F.lit(most / max(1, sizes.count())) / F.col("n")
     drawn = known.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "lang")
+        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "lang").distinct()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

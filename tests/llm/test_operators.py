@@ -14,7 +14,7 @@ from cartograph.llm import near_duplicates as near
 from cartograph.llm.bpe import encode_documents, read_tokenizer
 from cartograph.llm.exact_dedup import drop_copies, golomb_decode, golomb_encode, mark_copies, normal_bytes
 from cartograph.llm.html_text import render
-from cartograph.llm.language import identify_languages
+from cartograph.llm.language import identify_languages, training_counts
 from cartograph.llm.mixing import mix
 from cartograph.llm.near_duplicates import drop_near_copies, similar_documents
 from cartograph.llm.secrets import find_secrets
@@ -264,6 +264,14 @@ def test_languages_and_toxicity_of_held_out_rows(spark):
     assert right >= 76 and scores[None] == scores[901] == 0
 
 
+def test_a_repeated_text_is_learned_from_once(spark):
+    rng = random.Random(4)
+    rows = [("the same text", "en")] * 3000 + [(words(rng, 20), "en") for _ in range(300)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert len(training_counts(labelled, "text", "lang", 4000)[1]) == 301
+    assert 50 <= len(training_counts(labelled, "text", "lang", 100)[1]) <= 150
+
+
 def test_best_matches_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=8).astype(float).tolist()) for i in range(0, 600, 2)]
