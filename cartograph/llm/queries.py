@@ -11,6 +11,7 @@ from cartograph.llm.bpe import encode_documents, read_tokenizer
 from cartograph.llm.exact_dedup import mark_copies
 from cartograph.llm.html_text import extract_text
 from cartograph.llm.language import identify_languages
+from cartograph.llm.lexical_search import rank_documents
 from cartograph.llm.mixing import mix
 from cartograph.llm.near_duplicates import similar_documents
 from cartograph.llm.secrets import find_secrets
@@ -97,3 +98,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return top_matches(read_table(spark, data_dir, "embeddings"), "id % 50 = 0")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, rare words counting more."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
