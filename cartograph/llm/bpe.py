@@ -14,7 +14,6 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartograph.llm.arrow import slices
 
-#: Encodings of words kept by each Python worker; the memory is emptied when full.
-CACHED_WORDS = 400_000
+#: Encodings of words kept during a task, and the longest such word; the memory is emptied when full.
+CACHED_WORDS, CACHED_LENGTH = 200_000, 64
 #: White space of the Unicode standard (``str.split`` also takes the separators 1C to 1F).
 SPACE = r"[\t-\r \x85\xa0  -     　]+"
 
@@ -48,7 +47,9 @@ class Encodings(dict):
 
     def __missing__(self, word: str) -> tuple[bytes, str]:
         ids = self.bpe.merge(word)
-        made = self[word] = (np.array(ids, "<u4").tobytes(), self.bpe.decode(ids))
+        made = (np.array(ids, "<u4").tobytes(), self.bpe.decode(ids))
+        if len(word) <= CACHED_LENGTH:
+            self[word] = made
         return made
 
 
@@ -123,12 +124,6 @@ class BytePairEncoder:
         return " ".join(self.strings[i] for i in ids)
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> BytePairEncoder:
-    """One encoder per Python worker, kept between tasks."""
-    return BytePairEncoder(tokenizer_json)
-
-
 def read_tokenizer(spark: SparkSession, path: str) -> str:
     """The text of a tokenizer file, read by Spark from any store it knows."""
     return spark.read.text(path, wholetext=True).first()[0]
@@ -147,7 +142,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shipped.value)
+        # Made anew for each task, so that the worker is free of it afterwards.
+        encoder = BytePairEncoder(shipped.value)
         for batch in slices(batches):
             made = [encoder.encode_parts(text) for text in batch.column(1).to_pylist()]
             columns = [

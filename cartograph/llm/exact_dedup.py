@@ -1,34 +1,34 @@
 """Exact copies of texts, found by exchanging compressed fingerprints instead of texts.
 
-Each partition hashes its texts to short fingerprints, sorts them and sends
-every owner of a fingerprint range the Golomb-coded gaps of its share.  Owners
-answer with one bit per fingerprint: does any other row have it?  Back at the
-rows, only texts whose bit is set travel further, to be compared byte by byte;
-a fingerprint shared by chance costs one needless comparison, never a row.
-
-The two passes over the rows use one RDD, whose partitions stay the same when
-executors are lost and tasks run again.
+Texts are hashed to short fingerprints where they are read.  Each sender sorts
+its fingerprints and sends every owner of a fingerprint range the Golomb-coded
+gaps of its share.  Owners answer with one bit per fingerprint: does any other
+row have it?  Only texts whose bit is set are then compared with each other,
+byte by byte; a fingerprint shared by chance costs one needless comparison,
+never a row.
+
+Texts stay in the JVM; Python tasks handle fingerprints alone.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import xxhash
-from pyspark import RDD
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartograph.config import checkpointed
+from cartograph.operators.sizing import bounded_broadcast
 
 FINGERPRINT_BITS = 48
-#: Fingerprints that one owner compares, about; more rows get more owners.
-OWNED_FINGERPRINTS = 1_000_000
-#: Bits of a row number that count rows inside a partition, as in monotonically_increasing_id.
-ROW_BITS = 33
-LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+#: Fingerprints that one owner compares, and that one sender sends, about; more rows get more of both.
+OWNED_FINGERPRINTS, SENT_FINGERPRINTS = 1_000_000, 4_000_000
+#: Fingerprints of suspects, or texts with copies, that are sent to every task; beyond, rows are joined by a shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+PACKET = pa.schema([("owner", pa.int32()), ("codes", pa.binary()), ("repeated", pa.binary())])
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -62,13 +62,9 @@ def golomb_decode(data: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.uint64)
 
 
-def normal_bytes(text: str | None) -> bytes:
-    """What is compared: UTF-8 with A-Z lower-cased; a null text is an empty one."""
-    return (text or "").encode().translate(LOWER)
-
-
-def fingerprint(data: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(data) >> (64 - FINGERPRINT_BITS)
+def normal_text(text: str) -> Column:
+    """What is compared: the text with A-Z lower-cased; a null text is an empty one."""
+    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
 def _range_starts(owners: int) -> np.ndarray:
@@ -76,101 +72,61 @@ def _range_starts(owners: int) -> np.ndarray:
     return np.array([(i << FINGERPRINT_BITS) // owners for i in range(owners + 1)], np.uint64)
 
 
-def _packets(rows: RDD, text_at: int, owners: int) -> RDD:
-    """(sender, owner, rows of the sender, coded fingerprints, bits of those the sender has twice)."""
-    def send(sender: int, part: Iterable) -> Iterator[tuple]:
-        prints = np.fromiter((fingerprint(normal_bytes(row[text_at])) for row in part), np.uint64)
-        values, counts = np.unique(prints, return_counts=True)
-        starts = _range_starts(owners)
-        cuts = np.searchsorted(values, starts)
-        for owner in range(owners):
-            own = slice(cuts[owner], cuts[owner + 1])
-            if own.start < own.stop:
-                yield (sender, owner, len(prints), golomb_encode(values[own] - starts[owner]),
-                       np.packbits(counts[own] > 1).tobytes())
+def _send(owners: int):
+    """Packets of one sender: an owner, coded fingerprints, and the bits of those the sender has twice."""
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prints = [batch.column(0).to_numpy() for batch in batches]
+        if prints:
+            values, counts = np.unique(np.concatenate(prints).astype(np.uint64), return_counts=True)
+            starts = _range_starts(owners)
+            cuts = np.searchsorted(values, starts)
+            shares = [(owner, slice(cuts[owner], cuts[owner + 1])) for owner in range(owners) if cuts[owner] < cuts[owner + 1]]
+            yield from pa.Table.from_pylist([
+                {"owner": owner, "codes": golomb_encode(values[own] - starts[owner]), "repeated": np.packbits(counts[own] > 1).tobytes()}
+                for owner, own in shares], PACKET).to_batches()
 
-    return rows.mapPartitionsWithIndex(send)
+    return send
 
 
-def _answer(packets):
-    """An owner's answer: each sender's list with the bits of the fingerprints that occur more than once."""
-    lists = [golomb_decode(codes) for codes in packets["codes"]]
+def _answer(packets: pa.Table) -> pa.Table:
+    """An owner's answer: each sender's packet with the bits of the fingerprints that occur more than once."""
+    lists = [golomb_decode(codes) for codes in packets["codes"].to_pylist()]
     _, where, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     shared = np.split(counts[where] > 1, np.cumsum([len(x) for x in lists])[:-1])
     own = [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(x)).astype(bool)
-           for bits, x in zip(packets["repeated"], lists)]
-    return packets.assign(repeated=[np.packbits(a | b).tobytes() for a, b in zip(shared, own)])
-
-
-def _suspects(owners: int):
-    """Per sender: one element for each of its rows, the first holding all suspect fingerprints."""
-    def expand(answers: Iterable) -> Iterator:
-        starts, found, n = _range_starts(owners), [], 0
-        for a in answers:
-            values = golomb_decode(a["codes"]) + starts[a["owner"]]
-            found.append(values[np.unpackbits(np.frombuffer(a["repeated"], np.uint8), count=len(values)) == 1])
-            n = a["n_rows"]
-        if n:
-            yield np.concatenate(found)
-        for _ in range(n - 1):
-            yield None
-
-    return expand
-
+           for bits, x in zip(packets["repeated"].to_pylist(), lists)]
+    answers = pa.array([np.packbits(a | b).tobytes() for a, b in zip(shared, own)], pa.binary())
+    return packets.set_column(2, "repeated", answers)
 
-def _examined(rows: RDD, answers: RDD, id_at: int, text_at: int) -> RDD:
-    """(id, row number, SHA-256 of the compared bytes, those bytes if suspect)."""
-    def examine(sender: int, pairs: Iterable) -> Iterator[tuple]:
-        suspects: set[int] = set()
-        for at, (row, found) in enumerate(pairs):
-            if found is not None:
-                suspects = set(found.tolist())
-            data = normal_bytes(row[text_at])
-            yield (row[id_at], sender << ROW_BITS | at, hashlib.sha256(data).hexdigest(),
-                   bytearray(data) if fingerprint(data) in suspects else None)
-
-    return rows.zip(answers).mapPartitionsWithIndex(examine)
 
+def _marked_prints(owners: int):
+    """The fingerprints whose bits are set."""
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = _range_starts(owners)
+        for batch in batches:
+            for packet in batch.to_pylist():
+                values = golomb_decode(packet["codes"]) + starts[packet["owner"]]
+                found = values[np.unpackbits(np.frombuffer(packet["repeated"], np.uint8), count=len(values)) == 1]
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["suspect"])
 
-def _to_senders(rows: RDD, parcels: DataFrame, order: str) -> RDD:
-    """``parcels`` by ``order`` in the partition of ``rows`` that their ``sender`` numbers."""
-    n = rows.getNumPartitions()
-    if n:
-        delivered = parcels.repartitionById(n, "sender").sortWithinPartitions(order).rdd
-        if delivered.getNumPartitions() == n:
-            return delivered
-    # Spark plans no exchange for a result that it knows to be empty.
-    return rows.context.parallelize([], n) if n else rows.context.emptyRDD()
+    return expand
 
 
-def _marked(docs: DataFrame, rows: RDD, id_col: str, text_col: str, owners: int | None) -> DataFrame:
+def with_suspects(docs: DataFrame, text_col: str = "text", owners: int | None = None) -> DataFrame:
+    """``docs`` with ``_normal``, the compared text of rows whose fingerprint another row has too, else null."""
+    normal = normal_text(text_col)
+    print_ = F.shiftrightunsigned(F.xxhash64(normal), 64 - FINGERPRINT_BITS)
     spark = docs.sparkSession
-    if not owners:
-        owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // OWNED_FINGERPRINTS))
-    id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
-    schema = "sender int, owner int, n_rows long, codes binary, repeated binary"
-    packets = spark.createDataFrame(_packets(rows, text_at, owners), schema, verifySchema=False)
-    answers = packets.groupBy("owner").applyInPandas(_answer, schema)
-    delivered = _to_senders(rows, answers, "owner").mapPartitions(_suspects(owners))
-    id_type = docs.schema[id_col].dataType.simpleString()
-    examined = checkpointed(spark.createDataFrame(
-        _examined(rows, delivered, id_at, text_at),
-        f"id {id_type}, row_no long, text_sha256 string, suspect binary", verifySchema=False,
-    ))
-    copies = (
-        examined.where("suspect is not null").groupBy("suspect")
-        .agg(F.max(F.struct("id", "row_no")).alias("stays"), F.count("*").alias("n"),
-             F.first("text_sha256").alias("text_sha256"))
-        .where("n > 1").drop("suspect")
-    )
-    alone = F.col("n").isNull()
-    return examined.drop("suspect").join(copies, "text_sha256", "left").select(
-        F.col("id").alias(id_col),
-        F.when(alone, F.col("id")).otherwise(F.col("stays.id")).alias("keep_id"),
-        F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        (alone | (F.col("stays.row_no") == F.col("row_no"))).alias("kept"),
-        "text_sha256", "row_no",
-    )
+    prints = checkpointed(docs.select(print_.alias("print")))
+    n = prints.count()
+    owners = owners or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // OWNED_FINGERPRINTS))
+    senders = max(spark.sparkContext.defaultParallelism, -(-n // SENT_FINGERPRINTS))
+    packet = "owner int, codes binary, repeated binary"
+    answers = prints.coalesce(senders).mapInArrow(_send(owners), packet).groupBy("owner").applyInArrow(_answer, packet)
+    suspects = checkpointed(answers.mapInArrow(_marked_prints(owners), "suspect long").distinct())
+    found = docs.withColumn("_print", print_).join(
+        bounded_broadcast(suspects, MAX_BROADCAST_ROWS), F.col("_print") == F.col("suspect"), "left")
+    return found.withColumn("_normal", F.when(F.col("suspect").isNotNull(), normal)).drop("_print", "suspect")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -181,17 +137,26 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The row with the largest id stays (a null id is smallest); of rows that
     also share the id, exactly one is ``kept``.  Other columns are not read.
     """
-    docs = docs.select(id_col, text_col)
-    return _marked(docs, docs.rdd, id_col, text_col, owners).drop("row_no")
+    read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    examined = checkpointed(with_suspects(read, "text", owners).select(
+        "id", F.monotonically_increasing_id().alias("row_no"), F.sha2(normal_text("text"), 256).alias("text_sha256"), "_normal"))
+    copies = checkpointed(
+        examined.where("_normal is not null").groupBy("_normal")
+        .agg(F.max(F.struct("id", "row_no")).alias("stays"), F.count("*").alias("n"), F.first("text_sha256").alias("text_sha256"))
+        .where("n > 1").drop("_normal"))
+    alone = F.col("n").isNull()
+    return examined.drop("_normal").join(bounded_broadcast(copies, MAX_BROADCAST_ROWS), "text_sha256", "left").select(
+        F.col("id").alias(id_col),
+        F.when(alone, F.col("id")).otherwise(F.col("stays.id")).alias("keep_id"),
+        F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("stays.row_no") == F.col("row_no"))).alias("kept"),
+        "text_sha256",
+    )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 owners: int | None = None) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, every column unchanged."""
-    rows = docs.rdd
-    marks = _marked(docs, rows, id_col, text_col, owners)
-    # One flag per row, in the order of the rows, delivered to the partition that holds them.
-    places = marks.select(F.shiftright("row_no", ROW_BITS).cast("int").alias("sender"), "row_no", "kept")
-    flags = _to_senders(rows, places, "row_no").map(lambda mark: mark["kept"])
-    stay = rows.zip(flags).filter(lambda pair: pair[1]).map(lambda pair: pair[0])
-    return docs.sparkSession.createDataFrame(stay, docs.schema, verifySchema=False)
+    """``docs`` with one row of each group of equal texts, every column unchanged: the one with the largest id."""
+    found = with_suspects(docs.select(F.struct(*docs.columns).alias("row")), f"row.`{text_col}`", owners)
+    stay = found.where("_normal is not null").groupBy("_normal").agg(F.max_by("row", F.struct(f"row.`{id_col}`")).alias("row"))
+    return found.where("_normal is null").select("row.*").unionByName(stay.select("row.*"))

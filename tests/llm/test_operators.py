@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartograph.llm import exact_dedup
 from cartograph.llm import near_duplicates as near
 from cartograph.llm.bpe import encode_documents, read_tokenizer
-from cartograph.llm.exact_dedup import drop_copies, golomb_decode, golomb_encode, mark_copies, normal_bytes
+from cartograph.llm.exact_dedup import drop_copies, golomb_decode, golomb_encode, mark_copies
 from cartograph.llm.html_text import render
 from cartograph.llm.language import identify_languages, training_counts
 from cartograph.llm.mixing import mix
@@ -59,6 +60,11 @@ def nothing(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+def normal_bytes(text: str | None) -> bytes:
+    """A text as exact copies are compared: A-Z lower-cased, null like empty."""
+    return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode()
+
+
 def test_golomb_codes_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 2, 1000):
@@ -66,7 +72,9 @@ def test_golomb_codes_round_trip():
         assert (golomb_decode(golomb_encode(values)) == values).all()
 
 
-def test_copies_match_grouping_by_text(docs):
+@pytest.mark.parametrize("broadcast", [2_000_000, 3])
+def test_copies_match_grouping_by_text(docs, monkeypatch, broadcast):
+    monkeypatch.setattr(exact_dedup, "MAX_BROADCAST_ROWS", broadcast)
     rows = odd_rows()
     groups: dict[bytes, list] = {}
     for row in rows:
