@@ -294,6 +294,10 @@ def purchase_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     return profiles.purchase_sessions(shop_tables(spark, data_dir).purchases, gap_minutes)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return profiles.products_bought_together(shop_tables(spark, data_dir).purchases, k)
+
+
 # --- raw lines ------------------------------------------------------------------------------
 
 def parse_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

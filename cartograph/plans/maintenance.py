@@ -12,68 +12,14 @@ from cartograph.config import checkpointed
 from cartograph.functions import parse_price
 from cartograph.functions.ipv4 import with_ipv4_number
 from cartograph.operators.ranges import range_lookup
+from cartograph.sources.versions import DayTable
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
-FILES_PER_TASK = 8
 
 
-def _partition_value(spec: str) -> str:
-    return spec.split("=", 1)[1]
-
-
-def register_day_table(spark: SparkSession, table: str, path: str, columns_ddl: str) -> DataFrame:
-    """An external Parquet table over ``path`` partitioned by ``purchase_date``."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl}) USING parquet "
-        f"PARTITIONED BY (purchase_date) LOCATION '{path}'"
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return spark.table(table)
-
-
-def compact_days(spark: SparkSession, table: str, new_root: str,
-                 target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Rewrite every day of a partitioned table into files of about ``target_bytes``.
-
-    Each day is written to ``new_root`` in ceil(bytes / target) files, split
-    over tasks of at most ``FILES_PER_TASK`` files so a very large day is
-    written in parallel; ``maxRecordsPerFile`` cuts files at the target from
-    the measured bytes per row.  Readers keep seeing the old files until each
-    day's partition location is switched in the catalog, one atomic metadata
-    change per day, so no reader sees a half-rewritten day.
-    """
-    current = spark.table(table)
-    files = current.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).distinct()
-    plan = checkpointed(current.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("rows")))
-    total = (files.agg(F.sum("s")).first()[0], plan.agg(F.sum("rows")).first()[0])
-    bytes_per_row = max((total[0] or 0) / max(total[1] or 1, 1), 1.0)
-    records_per_file = max(int(target_bytes / bytes_per_row), 1)
-    per_task = records_per_file * FILES_PER_TASK
-    tasks = plan.select(
-        "purchase_date",
-        F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(per_task))).cast("int").alias("_tasks"),
-    )
-    # One row per day; a bounded broadcast of the day plan.
-    spread = current.join(F.broadcast(tasks), current["purchase_date"].eqNullSafe(tasks["purchase_date"])).drop(
-        tasks["purchase_date"]
-    )
-    spread = spread.withColumn("_task", F.pmod(F.xxhash64(*current.columns), F.col("_tasks")))
-    (
-        spread.repartition("purchase_date", "_task")
-        .drop("_task", "_tasks")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", records_per_file)
-        .partitionBy("purchase_date")
-        .parquet(new_root)
-    )
-    for p in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        value = _partition_value(p[0])
-        spark.sql(
-            f"ALTER TABLE {table} PARTITION (purchase_date='{value}') "
-            f"SET LOCATION '{new_root.rstrip('/')}/purchase_date={value}'"
-        )
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+def compact_days(table: DayTable, target_bytes: int = DEFAULT_TARGET_BYTES) -> None:
+    """Rewrite every landed day into files of about ``target_bytes``, at most one smaller."""
+    table.compact(max(1, int(target_bytes / max(table.bytes_per_row(), 1.0))))
 
 
 def write_day_partitions(df: DataFrame, path: str, days_only: bool = False) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartograph.config import checkpointed
 from cartograph.functions import parse_price, parse_timestamp
 from cartograph.functions.ipv4 import with_ipv4_number
+from cartograph.operators.partners import top_partners
 from cartograph.schemas import MONEY
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,3 +62,17 @@ def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return moments.join(visits, ["client_ip_number", "at"]).groupBy("client_ip_number", "session_start").agg(
         F.max("at").alias("session_end"), F.sum("n").alias("purchase_count"),
         F.count_distinct("product_name").alias("distinct_products"), F.sum("spent").cast(MONEY).alias("money_spending"))
+
+
+def products_bought_together(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products that most baskets hold with it.
+
+    A basket is what one address bought on one day, each product once however
+    it is spelled.  ``share`` is the part of the product's baskets that hold
+    the other one too.
+    """
+    bought = with_ipv4_number(purchases.select("product_name", "purchase_date", "client_ip"), "client_ip", "client_ip_number").where(
+        "product_name is not null and purchase_date is not null and client_ip_number is not null")
+    baskets = bought.select(F.struct("client_ip_number", "purchase_date").alias("basket"), label_key("product_name").alias("item"))
+    return top_partners(baskets, k).select(
+        F.col("item").alias("product_key"), F.col("other").alias("other_key"), "pair_rank", "baskets", "share")

@@ -344,3 +344,12 @@ s AS (SELECT *, sum(fresh) OVER (PARTITION BY client_ip_number ORDER BY ts) AS v
 SELECT client_ip_number, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS purchase_count,
   count(DISTINCT product_name)::BIGINT AS distinct_products, sum(price)::DECIMAL(22,2) AS money_spending
 FROM s GROUP BY client_ip_number, visit"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH {_NUMBERED},
+b AS (SELECT DISTINCT client_ip_number AS c, purchase_date AS d, {_PRODUCT_KEY} AS k FROM numbered
+      WHERE product_name IS NOT NULL AND purchase_date IS NOT NULL AND client_ip_number IS NOT NULL),
+n AS (SELECT k, count(*) AS n FROM b GROUP BY k),
+pairs AS (SELECT x.k, y.k AS other, count(*) AS baskets FROM b x JOIN b y ON x.c = y.c AND x.d = y.d AND x.k <> y.k GROUP BY x.k, y.k),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY baskets DESC, other) AS pair_rank FROM pairs)
+SELECT k AS product_key, other AS other_key, pair_rank::INT AS pair_rank, baskets::BIGINT AS baskets, baskets / n AS share
+FROM ranked JOIN n USING (k) WHERE pair_rank <= 5"""

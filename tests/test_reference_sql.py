@@ -53,6 +53,7 @@ CASES = {
     "top_client_ips": (jobs.top_client_ips, R.TOP_CLIENT_IPS_SQL),
     "category_price_stats": (jobs.category_price_stats, R.CATEGORY_PRICE_STATS_SQL),
     "product_catalog": (jobs.product_catalog, R.PRODUCT_CATALOG_SQL),
+    "products_bought_together": (jobs.products_bought_together, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "purchase_sessions": (jobs.purchase_sessions, R.PURCHASE_SESSIONS_SQL),
     "hourly_purchase_profile": (jobs.hourly_purchase_profile, R.HOURLY_PROFILE_SQL),
 }
