@@ -353,3 +353,11 @@ pairs AS (SELECT x.k, y.k AS other, count(*) AS baskets FROM b x JOIN b y ON x.c
 ranked AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY baskets DESC, other) AS pair_rank FROM pairs)
 SELECT k AS product_key, other AS other_key, pair_rank::INT AS pair_rank, baskets::BIGINT AS baskets, baskets / n AS share
 FROM ranked JOIN n USING (k) WHERE pair_rank <= 5"""
+
+REPORTS_OF_DAYS_SQL = f"""WITH purchase_events AS (
+  SELECT * FROM main.purchase_events WHERE purchase_date BETWEEN DATE '2019-03-29' AND DATE '2019-04-04'),
+counted AS (SELECT product_category, product_name, count(purchase_timestamp)::BIGINT AS n FROM purchase_events
+            WHERE product_category IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL),
+products AS (SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY n DESC, product_name) AS place FROM counted)
+SELECT * FROM ({NIGHTLY_REPORTS_SQL}) WHERE report <> 'products'
+UNION ALL SELECT 'products', product_category, product_name, NULL, n, NULL FROM products WHERE place <= 2"""

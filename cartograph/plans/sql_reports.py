@@ -1,64 +1,45 @@
-"""The top-countries report written in Spark SQL, for teams that keep their jobs as SQL.
-
-The statements use the registered SQL functions ``ipv4_number`` and
-``cidr_bounds`` and spell out the bucketed range join, so Catalyst plans the
-same equi-join on address buckets as the DataFrame version instead of a
-nested loop.  Inputs are tables or views named by the caller.
-"""
+"""Running ``shop_reports.sql``, for teams that keep their reports in SQL."""
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from string import Template
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartograph.config import checkpointed
 from cartograph.functions import register_sql_functions
-from cartograph.operators.ranges import plan_ranges
-
-COUNTRY_LOOKUP_SQL = """
-SELECT DISTINCT b.ip_range[0] AS start_ip, b.ip_range[1] AS end_ip, l.country_name
-FROM (SELECT cidr_bounds(network) AS ip_range, geoname_id FROM {blocks}) b
-JOIN {locations} l ON b.geoname_id = l.geoname_id
-WHERE b.ip_range IS NOT NULL AND length(ltrim(l.country_name)) > 0
-"""
-
-TOP_COUNTRIES_SQL = """
-WITH numbered AS (
-  SELECT product_price, explode(array(n)) AS number
-  FROM (SELECT product_price, ipv4_number(client_ip) AS n FROM {purchases})
-),
-buckets AS (
-  SELECT start_ip, end_ip, country_name,
-         explode(sequence(shiftright(start_ip, {bits}), shiftright(end_ip, {bits}))) AS bucket
-  FROM {lookup}
-),
-located AS (
-  SELECT /*+ {hint} */ r.country_name, p.product_price
-  FROM numbered p JOIN buckets r
-    ON shiftright(p.number, {bits}) = r.bucket AND p.number BETWEEN r.start_ip AND r.end_ip
-),
-spend AS (
-  SELECT country_name,
-         sum(CASE WHEN product_price RLIKE r'{price_pattern}' THEN try_cast(product_price AS DECIMAL(12,2)) END)
-           AS money_spending
-  FROM located GROUP BY country_name
-)
-SELECT country_name, CAST(round(money_spending, 2) AS DECIMAL(22,2)) AS money_spending
-FROM spend ORDER BY money_spending DESC NULLS LAST, country_name ASC LIMIT {k}
-"""
-
-
-def top_countries_by_spend_sql(spark: SparkSession, purchases: str, blocks: str, locations: str,
-                               k: int = 10) -> DataFrame:
-    """The k countries that spent most, from SQL over the named tables or views."""
-    from cartograph.functions.parsing import PRICE_PATTERN
-
+from cartograph.functions.parsing import PRICE_PATTERN
+from cartograph.plans.publish import stacked
+from cartograph.sinks.files import read_report
+
+#: Columns of each report's folder.
+REPORTS = {
+    "categories": "product_category string, purchase_count long",
+    "products": "product_category string, product_name string, purchase_count long",
+    "countries": "country_name string, money_spending decimal(22,2)",
+}
+CSV = "quote '\"', escape '\"', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false'"
+
+
+def run_statements(spark: SparkSession, script: str, **names: str) -> None:
+    """Run the statements of a SQL script in turn, with ``names`` in place of ``${name}``."""
+    filled = Template(re.sub(r"(?m)^--.*\n", "", script)).substitute(names)
+    for statement in re.split(r";[ \t]*(?:\n|\Z)", filled):
+        if statement.strip():
+            spark.sql(statement)
+
+
+def run_sql_reports(spark: SparkSession, database: str, purchases: str, blocks: str, locations: str, out: str,
+                    first_day: str = "2019-03-29", last_day: str = "2019-04-04") -> DataFrame:
+    """Write the three reports of the days asked below ``out``, beside the range lookup, and return them in one table.
+
+    ``purchases`` holds Parquet files in folders ``purchase_date=yyyy-MM-dd``,
+    ``blocks`` and ``locations`` are Parquet tables.  The database keeps
+    pointing at these paths for later runs.
+    """
     register_sql_functions(spark)
-    lookup = checkpointed(spark.sql(COUNTRY_LOOKUP_SQL.format(blocks=blocks, locations=locations)))
-    plan = plan_ranges(lookup)
-    view = f"country_lookup_{abs(hash((purchases, blocks, locations))) % 10**8}"
-    lookup.createOrReplaceTempView(view)
-    hint = "BROADCAST(r)" if plan.broadcast else "MERGE(r)"
-    return spark.sql(TOP_COUNTRIES_SQL.format(
-        purchases=purchases, lookup=view, bits=plan.bucket_bits, k=int(k), hint=hint,
-        price_pattern=PRICE_PATTERN,
-    ))
+    run_statements(
+        spark, files("cartograph.plans").joinpath("shop_reports.sql").read_text(), database=database, purchases=purchases, blocks=blocks,
+        locations=locations, out=out.rstrip("/"), first_day=first_day, last_day=last_day, price=PRICE_PATTERN, csv=CSV, stretch_bits="12")
+    return stacked(spark, {name: read_report(spark, f"{out}/{name}", columns) for name, columns in REPORTS.items()})
