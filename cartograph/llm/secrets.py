@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,11 +41,17 @@ def _random_looking(token: str) -> bool:
     return token.lower() != token != token.upper() and sum(map(str.isdigit, token)) >= 3
 
 
-def _near(span: Span, others: list[Span]) -> bool:
-    """Does any of ``others`` (ascending, without overlaps) lie within the scope of ``span``?"""
-    at = bisect_left(others, (span[0], 0, 0))
-    return any(0 <= i < len(others) and others[i][0] - span[2] <= SCOPE and span[0] - others[i][2] <= SCOPE
-               for i in (at - 1, at))
+class Places:
+    """Spans to be asked whether any of them lies near another one, however they overlap."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts = sorted(start for start, _, _ in spans)
+        self.furthest = list(accumulate((end for _, _, end in sorted(spans)), max))
+
+    def near(self, span: Span, scope: int = SCOPE) -> bool:
+        """Is there a span at most ``scope`` characters before or after ``span``?"""
+        n = bisect_right(self.starts, span[2] + scope)
+        return n > 0 and self.furthest[n - 1] >= span[0] - scope
 
 
 def base_spans(text: str) -> list[Span]:
@@ -67,22 +74,15 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """
     low = text.lower()
     logins = [(m.start(), 3, m.end()) for m in LOGIN.finditer(text)] if any(w in low for w in LOGIN_WORDS) else []
-    names = sorted(logins + [s for s in base if s[1] == 1])
-    if not names:
+    if not (logins or any(s[1] == 1 for s in base)):
         return []
+    names, known = Places(logins + [s for s in base if s[1] == 1]), Places(base)
     tokens = [(m.start(), 5, m.end()) for m in TOKEN.finditer(text) if _random_looking(m[0])]
-    tokens = [t for t in tokens if not any(b[0] < t[2] and t[0] < b[2] for b in _around(t, base)) and _near(t, names)]
-    secrets = sorted(tokens + [s for s in base if s[1] != 1])
-    if not secrets:
-        return []
+    # A token that shares a character with a part found before is no part of its own.
+    tokens = [t for t in tokens if not known.near(t, -1) and names.near(t)]
+    secrets = Places(tokens + [s for s in base if s[1] != 1])
     endpoints = [(m.start(), 4, m.end()) for m in ENDPOINT.finditer(text)] if "://" in text else []
-    return sorted([*tokens, *(x for x in logins if _near(x, secrets)),
-                   *(e for e in endpoints if _near(e, names) and _near(e, secrets))])
-
-
-def _around(span: Span, others: list[Span]) -> list[Span]:
-    """Those of ``others`` that can overlap ``span``: up to three kinds start before it, the rest within it."""
-    return others[max(0, bisect_left(others, (span[0], 0, 0)) - 3): bisect_left(others, (span[2], 0, 0))]
+    return sorted([*tokens, *(x for x in logins if secrets.near(x)), *(e for e in endpoints if names.near(e) and secrets.near(e))])
 
 
 def listed(spans: list[Span]) -> str:

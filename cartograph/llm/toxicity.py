@@ -294,7 +294,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     few = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).alias("label")).orderBy(F.xxhash64("id"), "id").limit(most)
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(few), "id")
-    rows = found.where("text is not null").limit(2 * most).toPandas().drop_duplicates("text").sort_values(["id", "text"])
+    rows = found.where("text is not null").limit(2 * most).toPandas().sort_values(["id", "text"]).drop_duplicates("text")
     return rows["text"].tolist(), rows["label"].tolist()
 
 
