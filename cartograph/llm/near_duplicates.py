@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cartograph.config import checkpointed
 from cartograph.llm.arrow import runs, slices
 from cartograph.llm.components import connected_components
+from cartograph.operators.sizing import bounded_broadcast
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -34,8 +35,10 @@ VALUES = BANDS * BAND_ROWS
 #: MinHash values compared before each look at the posterior.
 STEP = 20
 TOLERANCE = 1e-6
-#: Classes in a block; a task compares two blocks at most.
-BLOCK = 512
+#: Classes in a block, and n-grams of all of them, about; a task compares two blocks at most.
+BLOCK, BLOCK_GRAMS = 512, 4_000_000
+#: Keys that are sent to every task; beyond, rows are joined by a shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,10 +104,11 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
                 batch.column(0), batch.column(1),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ], names=["id", "text_key", "class", "bands"])
+                pa.array([len(s) for s in sets], pa.int64()),
+            ], names=["id", "text_key", "class", "bands", "grams"])
 
     return docs.select(F.col(id_col).alias("id"), _text_key(text_col).alias("text_key"), F.col(text_col)).mapInArrow(
-        sketch, f"id {id_type}, text_key binary, class binary, bands array<long>")
+        sketch, f"id {id_type}, text_key binary, class binary, bands array<long>, grams long")
 
 
 def _text_key(text_col: str) -> F.Column:
@@ -112,15 +116,17 @@ def _text_key(text_col: str) -> F.Column:
 
 
 def _meetings(classes: DataFrame) -> DataFrame:
-    """``class``, ``bucket`` and the bucket's ``n`` for the band keys that several classes share.
+    """``class``, ``bucket`` and the number of the bucket's ``blocks`` for the band keys that several classes share.
 
     Of buckets with the same members, which near copies have in most bands, only the first band's is kept.
     """
-    entries = classes.select("class", F.explode("bands").alias("bucket"))
+    entries = classes.select("class", "grams", F.explode("bands").alias("bucket"))
     members = F.expr("bit_xor(xxhash64(class))"), F.expr("bit_xor(xxhash64(class, 1))")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n"), members[0].alias("x"), members[1].alias("y")).where("n > 1")
-    first = shared.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-    return entries.join(first, "bucket")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("grams") / BLOCK_GRAMS)).cast("int")
+    shared = entries.groupBy("bucket").agg(
+        F.count("*").alias("n"), blocks.alias("blocks"), members[0].alias("x"), members[1].alias("y")).where("n > 1")
+    first = shared.groupBy("n", "blocks", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "blocks")
+    return entries.drop("grams").join(first, "bucket")
 
 
 def _compare(similarity: float):
@@ -129,7 +135,7 @@ def _compare(similarity: float):
 
     def links_of(group: list[dict]) -> Iterator[tuple]:
         n = len(group)
-        sets = [np.frombuffer(g["grams"], np.uint32) for g in group]
+        sets = [np.frombuffer(g["grams"], np.uint64) for g in group]
         values = np.stack([np.frombuffer(g["minhashes"], np.uint16) for g in group])
         bands = np.stack([np.frombuffer(g["bands"], np.int64) for g in group])
         side = np.array([g["block"] == g["high"] for g in group])
@@ -193,7 +199,7 @@ def _compare(similarity: float):
 
 
 def _payload(words: int):
-    """The n-gram set (32 bits of each hash), the MinHash values (16 bits of each) and the band keys of each text."""
+    """The n-gram set, the MinHash values (16 bits of each) and the band keys of each text."""
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 18):
             sets = [shingles(text, words) for text in batch.column(2).to_pylist()]
@@ -202,7 +208,7 @@ def _payload(words: int):
             short = ((values ^ (values >> np.uint64(29))) * MIX >> np.uint64(48)).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1),
-                pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
                 pa.array([v.tobytes() for v in short], pa.binary()),
                 pa.array([k.tobytes() for k in band_keys(values)], pa.binary()),
             ], names=["class", "copies", "grams", "minhashes", "bands"])
@@ -225,18 +231,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     sketches = checkpointed(_sketches(docs, id_col, text_col, words))
     classes = sketches.where("class is not null").groupBy("class").agg(
-        F.min("text_key").alias("text_key"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        F.min("text_key").alias("text_key"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("grams").alias("grams"))
     classes = checkpointed(classes)
     meetings = checkpointed(_meetings(classes))
 
-    wanted = meetings.select("class").distinct().join(classes.drop("bands"), "class")
-    texts = docs.groupBy(_text_key(text_col).alias("text_key")).agg(F.first(text_col).alias("text"))
+    wanted = checkpointed(meetings.select("class").distinct().join(classes.drop("bands", "grams"), "class"))
+    # Texts that met no other one stay where they are.
+    met = docs.select(_text_key(text_col).alias("text_key"), F.col(text_col).alias("text")).join(
+        bounded_broadcast(wanted.select("text_key"), MAX_BROADCAST_ROWS), "text_key", "left_semi")
+    texts = met.groupBy("text_key").agg(F.first("text").alias("text"))
     loaded = wanted.join(texts, "text_key").select("class", "copies", "text").mapInArrow(
         _payload(words), "class binary, copies long, grams binary, minhashes binary, bands binary")
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = meetings.withColumn("block", F.pmod(F.xxhash64("class"), blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+    placed = meetings.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "class", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     group = ["bucket", "low", "high"]
     found = checkpointed(
@@ -249,9 +257,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         roots.withColumnRenamed("node", "class"), "class", "left").select(
         "class", F.coalesce("root", "class").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("texts", F.lit(0)).alias("texts"))
-    rows = sketches.drop("bands").join(named, "class", "left")
-    smallest = rows.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"))
-    return rows.join(smallest, "root", "left").select(
+    # Most documents stand alone; only what is known of the others is joined, so a large group is no hot key.
+    told = bounded_broadcast(checkpointed(named.where("links > 0")), MAX_BROADCAST_ROWS)
+    rows = checkpointed(sketches.drop("bands", "grams").join(told, "class", "left").withColumn("root", F.coalesce("root", "class")))
+    smallest = checkpointed(rows.where("links > 0").groupBy("root").agg(F.min("id").alias("class_id")))
+    return rows.join(bounded_broadcast(smallest, MAX_BROADCAST_ROWS), "root", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("texts", F.lit(0)).alias("text_links"), "text_key",
         F.col("root").alias("group_key"))
