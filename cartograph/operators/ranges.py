@@ -176,6 +176,36 @@ def overlapping_pairs(ranges: DataFrame, key: list[str], start: str = "start_ip"
     )
 
 
+def mark_overlaps(ranges: DataFrame, start: str = "start_ip", end: str = "end_ip") -> DataFrame:
+    """The distinct (start, end) of ``ranges`` with ``overlaps``: does another one share a number with it?
+
+    In the order of starts a range overlaps an earlier one if any of them ends
+    behind its start, and a later one if the next starts before its end.  One
+    row of each partition carries the furthest end and the next start across.
+    """
+    order = [start, end]
+    ordered = checkpointed(_proper(ranges, start, end).select(*order).distinct().repartitionByRange(*order).withColumn(
+        "_part", F.spark_partition_id()))
+    across = Window.orderBy("_part")
+    edges = ordered.groupBy("_part").agg(F.max(end).alias("_end"), F.min(start).alias("_start")).select(
+        "_part", F.max("_end").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_reached"), F.lead("_start").over(across).alias("_next"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    reached = F.greatest("_reached", F.max(end).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    following = F.coalesce(F.lead(start).over(within), "_next")
+    # One row for each partition.
+    return ordered.join(F.broadcast(edges), "_part").select(
+        *order, F.coalesce((reached >= F.col(start)) | (following <= F.col(end)), reached >= F.col(start), following <= F.col(end), F.lit(False)).alias("overlaps"))
+
+
+def one_value_ranges(ranges: DataFrame, value: str = "country_name", start: str = "start_ip", end: str = "end_ip") -> DataFrame:
+    """Disjoint ranges that give every number the value which ``range_lookup`` finds for it, as few as possible.
+
+    ``ranges`` is read several times: pass it stored or checkpointed.
+    """
+    pieces = disjoint_ranges(ranges, [narrowest(F.col(value), start, end).alias(value)], plan_ranges(ranges, start, end), start, end)
+    return coalesce_ranges(checkpointed(pieces), value, start, end).select(start, end, value)
+
+
 def coalesce_ranges(ranges: DataFrame, group: str, start: str = "start_ip", end: str = "end_ip",
                     chunk_bits: int = 16) -> DataFrame:
     """Merge touching or overlapping ranges of each group into maximal runs.

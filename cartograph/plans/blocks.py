@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartograph.config import checkpointed
 from cartograph.functions import is_named, parse_price
 from cartograph.functions.ipv4 import CIDR_PATTERN, with_cidr_bounds, with_ipv4_number
-from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs, range_answers
+from cartograph.operators.ranges import coalesce_ranges, mark_overlaps, range_answers
 from cartograph.plans.enrich import numbered_purchases
 
 BLOCK_COLUMNS = ["network", "geoname_id", "registered_country_geoname_id", "represented_country_geoname_id",
@@ -37,14 +37,7 @@ def block_quality_report(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     # Broadcast by the planner from file statistics, as for the lookup.
     locs = locations.select("geoname_id", is_named("country_name").alias("_named"))
     valid = F.col("start_ip").isNotNull()
-    bounds = whole_blocks(blocks).select("start_ip", "end_ip").distinct()
-    overlapped = overlapping_pairs(bounds, ["start_ip", "end_ip"])
-    in_overlap = (
-        overlapped.select(F.col("a_start_ip").alias("start_ip"), F.col("a_end_ip").alias("end_ip"))
-        .unionByName(overlapped.select(F.col("b_start_ip").alias("start_ip"), F.col("b_end_ip").alias("end_ip")))
-        .distinct()
-        .withColumn("_overlaps", F.lit(True))
-    )
+    in_overlap = mark_overlaps(whole_blocks(blocks)).where("overlaps").withColumnRenamed("overlaps", "_overlaps")
     bounded = with_cidr_bounds(blocks.select(*BLOCK_COLUMNS), "network", False)
     addressed = with_ipv4_number(
         bounded.withColumn("_addr", F.regexp_extract("network", CIDR_PATTERN, 1)), "_addr", "_addr_num"

@@ -9,6 +9,8 @@ stored, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from cartograph.functions import (
 )
 from cartograph.functions.text import iso_timestamp
 from cartograph.operators import sketches
-from cartograph.operators.ranges import coalesce_ranges, overlapping_pairs
+from cartograph.operators.ranges import coalesce_ranges, one_value_ranges, overlapping_pairs
 from cartograph.plans import blocks as block_plans
 from cartograph.plans import enrich, lookup, profiles, reports
 from cartograph.plans.publish import Target, publish, run_reports, stacked, write_products
@@ -101,6 +103,11 @@ def check_disjoint_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_pairs(_ranges(spark, data_dir), ["start_ip", "end_ip", "country_name"])
 
 
+def disjoint_country_ranges(spark: SparkSession, data_dir: str, hosts_only: bool = True) -> DataFrame:
+    """The lookup flattened so that every address has one country."""
+    return one_value_ranges(_ranges(spark, data_dir, hosts_only))
+
+
 def coalesce_adjacent_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return coalesce_ranges(_ranges(spark, data_dir, hosts_only=False), "country_name").select(
         "country_name", "start_ip", "end_ip"
@@ -294,6 +301,10 @@ def purchase_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     return profiles.purchase_sessions(shop_tables(spark, data_dir).purchases, gap_minutes)
 
 
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.buyer_retention(shop_tables(spark, data_dir).purchases)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return profiles.products_bought_together(shop_tables(spark, data_dir).purchases, k)
 
@@ -346,16 +357,17 @@ def report_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations(counts, ["product_category", "product_name"], 50, "purchase_count")
 
 
-def materialize_table(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
-    """Save the enriched purchases twice with ``mode`` and drop a staging table; return the table."""
+def materialize_table(spark: SparkSession, data_dir: str, mode: str = "overwrite", staging: str = "purchases_staging") -> DataFrame:
+    """Save the enriched purchases twice with ``mode`` and drop the table ``staging``, if there is one; return the table."""
     t = shop_tables(spark, data_dir)
-    enriched = enrich.purchases_with_country(t.purchases, _ranges(spark, data_dir))
+    # Located once, however often they are saved.
+    enriched = config.checkpointed(enrich.purchases_with_country(t.purchases, _ranges(spark, data_dir)))
     root = config.scratch_dir(spark, "materialized")
     suffix = root.rsplit("-", 1)[-1]
     table = f"enriched_{suffix}"
     tables.store_table(enriched, table, f"{root}/table", mode)
     tables.store_table(enriched, table, f"{root}/table", mode)
-    tables.drop_table(spark, f"staging_{suffix}")
+    tables.drop_table(spark, staging)
     return spark.table(table)
 
 
@@ -492,27 +504,29 @@ def _load_size(spark: SparkSession, data_dir: str) -> int:
     return 100 * shop_tables(spark, data_dir).blocks.count()
 
 
-def synthetic_purchases(spark: SparkSession, data_dir: str, seed: int = 2019) -> DataFrame:
+def synthetic_purchases(spark: SparkSession, data_dir: str, seed: int = 2019, n: int | None = None,
+                        end_date: datetime.date = datetime.date(2019, 4, 5)) -> DataFrame:
+    """``n`` purchases (by default as many as the block table asks for) in the week before ``end_date``."""
     from cartograph.operators.synthetic import synthesize_purchases
 
-    return synthesize_purchases(spark, _load_size(spark, data_dir), shop_tables(spark, data_dir).blocks, seed)
+    return synthesize_purchases(spark, _load_size(spark, data_dir) if n is None else n, shop_tables(spark, data_dir).blocks, seed, end_date)
 
 
-def sampled_client_ips(spark: SparkSession, data_dir: str, seed: int = 2019) -> DataFrame:
+def sampled_client_ips(spark: SparkSession, data_dir: str, seed: int = 2019, n: int | None = None) -> DataFrame:
     from cartograph.operators.synthetic import sampled_client_ips as sample
 
-    return sample(spark, _load_size(spark, data_dir), shop_tables(spark, data_dir).blocks, seed)
+    return sample(spark, _load_size(spark, data_dir) if n is None else n, shop_tables(spark, data_dir).blocks, seed)
 
 
-def calibrated_synthetic_purchases(spark: SparkSession, data_dir: str, seed: int = 2019) -> DataFrame:
-    """As many synthetic purchases as landed ones, following the observed mix and fitted models."""
+def calibrated_synthetic_purchases(spark: SparkSession, data_dir: str, seed: int = 2019, n: int | None = None) -> DataFrame:
+    """``n`` synthetic purchases, by default as many as landed ones, following the observed mix and fitted models."""
     from cartograph.operators.synthetic import calibrated_purchases
 
     t = shop_tables(spark, data_dir)
     price = fit_price_distribution(spark, data_dir).first()
     times = {r["field"]: (r["mu"], r["sigma"]) for r in fit_purchase_time_profile(spark, data_dir).collect()}
     pairs = reports.product_counts(t.purchases)
-    return calibrated_purchases(spark, t.purchases.count(), pairs, t.blocks, seed, (price["mu"], price["sigma"]),
+    return calibrated_purchases(spark, t.purchases.count() if n is None else n, pairs, t.blocks, seed, (price["mu"], price["sigma"]),
                                 times["hour"], times["minute"])
 
 

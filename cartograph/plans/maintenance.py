@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,7 @@ from cartograph.config import checkpointed
 from cartograph.functions import parse_price
 from cartograph.functions.ipv4 import with_ipv4_number
 from cartograph.operators.ranges import range_lookup
-from cartograph.sources.versions import DayTable
+from cartograph.sources.versions import DayTable, latest_version, publish_version
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -85,24 +86,64 @@ def move_to_release(spark: SparkSession, path: str, schema: StructType, ranges:
         F.count("*").alias("purchase_count"), F.sum(parse_price("product_price")).alias("money_spending"))
 
 
+PAIR = ["product_category", "product_name"]
+
+
+def _totals(spark: SparkSession, store: str) -> DataFrame:
+    version, schema = latest_version(spark, store), "product_category string, product_name string, purchase_count long, last_date date"
+    return spark.read.schema(schema).parquet(f"{store}/version-{version}/totals") if version else spark.createDataFrame([], schema)
+
+
+def merged_days(spark: SparkSession, store: str) -> DataFrame:
+    """``purchase_date`` of every merged day, those without purchases included, and the ``folder`` of its share."""
+    version, schema = latest_version(spark, store), "purchase_date date, folder string"
+    return spark.read.schema(schema).parquet(f"{store}/version-{version}/days") if version else spark.createDataFrame([], schema)
+
+
+def _shares(spark: SparkSession, days: list[Row]) -> DataFrame:
+    schema = "product_category string, product_name string, purchase_date date, purchase_count long"
+    if not days:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(*sorted({day["folder"] for day in days})).withColumn(
+        "folder", F.regexp_extract("_metadata.file_path", r"/(shares-[0-9a-f]+)/", 1))
+    # A folder may also hold days that were merged again since.
+    current = spark.createDataFrame([(d["purchase_date"], d["folder"].rsplit("/", 1)[1]) for d in days], "purchase_date date, folder string")
+    return stored.join(F.broadcast(current), ["purchase_date", "folder"], "left_semi").drop("folder")
+
+
 def merge_day_counts(purchases: DataFrame, store: str, days: list[datetime.date]) -> None:
-    """Merge the product counts of ``days`` into a running-total store, idempotently.
+    """Merge the product counts of ``days`` into the running totals in ``store``.
 
-    The store keeps each merged day's counts as its own partition; merging a
-    day again replaces that day's share instead of adding it twice, and the
-    partitions present record which days were merged.
+    Totals are updated by what changed: a day merged again gives its new share
+    and takes back its old one, also when it has no purchases any more.  Totals
+    and the list of merged days change together, by one rename.
     """
-    dated = purchases.where(F.col("purchase_date").isin([F.lit(d) for d in days]))
-    shares = (
-        dated.where(F.col("product_category").isNotNull() & F.col("product_name").isNotNull())
-        .groupBy("purchase_date", "product_category", "product_name")
-        .agg(F.count(F.lit(1)).alias("purchase_count"))
-    )
-    write_day_partitions(shares, store, days_only=True)
+    spark, version, run = purchases.sparkSession, latest_version(purchases.sparkSession, store), uuid.uuid4().hex
+    in_days = F.col("purchase_date").isin(days)
+    folder = f"{store}/shares-{run}"
+    (purchases.where(in_days & F.col("product_category").isNotNull() & F.col("product_name").isNotNull())
+     .groupBy(*PAIR, "purchase_date").agg(F.count("*").alias("purchase_count")).write.parquet(folder))
+    new = spark.read.parquet(folder)
+    logged = merged_days(spark, store).collect()  # one row a day
+    old = _shares(spark, [day for day in logged if day["purchase_date"] in days])
+
+    before = _totals(spark, store)
+    # Where the latest day of a pair lost its purchases, an earlier one takes its place.
+    latest = before.join(new.withColumnRenamed("purchase_date", "last_date"), [*PAIR, "last_date"], "left_anti").where(F.col("last_date").isin(days))
+    lost = checkpointed(latest.select(*PAIR))
+    changes = before.join(lost.withColumn("lost", F.lit(True)), PAIR, "left").select(
+        *PAIR, "purchase_count", F.when(F.col("lost").isNull(), F.col("last_date")).alias("last_date")).union(
+        old.select(*PAIR, -F.col("purchase_count"), F.lit(None).cast("date"))).union(new.select(*PAIR, "purchase_count", "purchase_date"))
+    if not lost.isEmpty():
+        earlier = _shares(spark, [day for day in logged if day["purchase_date"] not in days])
+        changes = changes.union(earlier.join(lost, PAIR, "left_semi").select(*PAIR, F.lit(0).cast("long"), "purchase_date"))
+    staged = f"{store}/staged-{run}"
+    changes.groupBy(*PAIR).agg(F.sum("purchase_count").alias("purchase_count"), F.max("last_date").alias("last_date")).write.parquet(f"{staged}/totals")
+    kept = [(day["purchase_date"], day["folder"]) for day in logged if day["purchase_date"] not in days]
+    spark.createDataFrame(kept + [(day, folder) for day in days], "purchase_date date, folder string").write.parquet(f"{staged}/days")
+    publish_version(spark, staged, store, version + 1)
 
 
 def running_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Per (category, product): total count over merged days and the latest such day."""
-    return spark.read.parquet(store).groupBy("product_category", "product_name").agg(
-        F.sum("purchase_count").cast("bigint").alias("purchase_count"), F.max("purchase_date").alias("last_date")
-    )
+    """Per (category, product) with purchases: their number over all merged days, and the latest such day."""
+    return _totals(spark, store).where("purchase_count > 0")

@@ -76,3 +76,21 @@ def products_bought_together(purchases: DataFrame, k: int = 5) -> DataFrame:
     baskets = bought.select(F.struct("client_ip_number", "purchase_date").alias("basket"), label_key("product_name").alias("item"))
     return top_partners(baskets, k).select(
         F.col("item").alias("product_key"), F.col("other").alias("other_key"), "pair_rank", "baskets", "share")
+
+
+def buyer_retention(purchases: DataFrame) -> DataFrame:
+    """Of the buyers who first bought on a day, how many bought again how many days later.
+
+    A buyer is a client address; purchases without a clean address or a day are left out.
+    """
+    numbered = with_ipv4_number(purchases.select("purchase_date", "client_ip"), "client_ip", "buyer").where(
+        "buyer is not null and purchase_date is not null")
+    # A gateway's many purchases of a day are one row before anything is shuffled.
+    days = checkpointed(numbered.groupBy("buyer", "purchase_date").agg(F.lit(1).alias("bought")))
+    cohorts = days.groupBy("buyer").agg(F.min("purchase_date").alias("first_date"))
+    later = days.join(cohorts, "buyer").groupBy("first_date", F.date_diff("purchase_date", "first_date").alias("days_later")).agg(
+        F.count("*").alias("buyers"))
+    # One row a day.
+    sizes = later.where("days_later = 0").select("first_date", F.col("buyers").alias("cohort_size"))
+    return later.join(sizes, "first_date").select(
+        "first_date", "days_later", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("retention"))

@@ -361,3 +361,20 @@ counted AS (SELECT product_category, product_name, count(purchase_timestamp)::BI
 products AS (SELECT *, row_number() OVER (PARTITION BY product_category ORDER BY n DESC, product_name) AS place FROM counted)
 SELECT * FROM ({NIGHTLY_REPORTS_SQL}) WHERE report <> 'products'
 UNION ALL SELECT 'products', product_category, product_name, NULL, n, NULL FROM products WHERE place <= 2"""
+
+BUYER_RETENTION_SQL = f"""WITH {_NUMBERED},
+d AS (SELECT DISTINCT client_ip_number AS c, purchase_date AS d FROM numbered WHERE client_ip_number IS NOT NULL AND purchase_date IS NOT NULL),
+f AS (SELECT c, min(d) AS first_date FROM d GROUP BY c),
+n AS (SELECT first_date, count(*) AS cohort_size FROM f GROUP BY first_date)
+SELECT first_date, (d - first_date)::INT AS days_later, cohort_size::BIGINT AS cohort_size, count(*)::BIGINT AS buyers, count(*) / cohort_size AS retention
+FROM d JOIN f USING (c) JOIN n USING (first_date) GROUP BY first_date, d, cohort_size"""
+
+DISJOINT_COUNTRIES_SQL = f"""WITH {_HOST_RANGES},
+cuts AS (SELECT start_ip AS cut FROM ranges UNION SELECT end_ip + 1 FROM ranges),
+pieces AS (SELECT cut AS start_ip, lead(cut) OVER (ORDER BY cut) - 1 AS end_ip FROM cuts),
+held AS (SELECT p.*, r.country_name, row_number() OVER (PARTITION BY p.start_ip ORDER BY r.end_ip - r.start_ip, r.start_ip DESC, r.country_name) AS rn
+         FROM pieces p JOIN ranges r ON p.start_ip BETWEEN r.start_ip AND r.end_ip),
+o AS (SELECT *, CASE WHEN lag(end_ip) OVER w + 1 = start_ip AND lag(country_name) OVER w = country_name THEN 0 ELSE 1 END AS new
+      FROM held WHERE rn = 1 WINDOW w AS (ORDER BY start_ip)),
+runs AS (SELECT *, sum(new) OVER (ORDER BY start_ip) AS run FROM o)
+SELECT min(start_ip)::BIGINT AS start_ip, max(end_ip)::BIGINT AS end_ip, country_name FROM runs GROUP BY run, country_name"""

@@ -109,7 +109,7 @@ def top_categories_for_days(purchases: DataFrame, first_day: str = "2019-03-29",
                             last_day: str = "2019-04-04", k: int = 10) -> DataFrame:
     """Top categories over the days first_day to last_day; undated rows fall outside.
 
-    The day filter is on the partition column, so only those days are read.
+    Of a table partitioned by ``purchase_date`` only those days are read.
     """
     days = purchases.where(F.col("purchase_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
     return top_categories(days, k)

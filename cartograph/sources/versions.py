@@ -25,21 +25,31 @@ from cartograph.operators.sizing import bounded_broadcast
 MAX_BROADCAST_FILES = 1_000_000
 
 
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the latest folder ``version-<n>`` below ``root``; 0 when there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = store.globStatus(path(f"{root}/version-*")) or []
+    return max((int(f.getPath().getName().split("-")[1]) for f in found), default=0)
+
+
+def publish_version(spark: SparkSession, staged: str, root: str, version: int) -> None:
+    """Make the finished folder ``staged`` that version, by one rename; fails if another run has written it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store, target = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path(f"{root}/version-{version}")
+    if store.exists(target) or not store.rename(path(staged), target):
+        raise RuntimeError(f"another run has written {target}; run again")
+
+
 class DayTable:
     """A table partitioned by ``purchase_date`` that is read through its versions."""
 
     def __init__(self, spark: SparkSession, landed: str, versions: str, schema: StructType):
         self.spark, self.landed, self.versions, self.schema = spark, landed.rstrip("/"), versions.rstrip("/"), schema
 
-    def _store(self):
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        return path(self.versions).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
     def version(self) -> int:
         """Number of the latest version; 0 before the first rewrite."""
-        store, path = self._store()
-        found = store.globStatus(path(f"{self.versions}/version-*")) or []
-        return max((int(f.getPath().getName().split("-")[1]) for f in found), default=0)
+        return latest_version(self.spark, self.versions)
 
     def _files(self, folder: str) -> list[str]:
         try:
@@ -110,8 +120,4 @@ class DayTable:
         self._publish(staged, version + 1)
 
     def _publish(self, staged: str, version: int) -> None:
-        store, path = self._store()
-        target = path(f"{self.versions}/version-{version}")
-        if store.exists(target) or not store.rename(path(staged), target):
-            raise RuntimeError(f"version {version} of {self.landed} was written by another run; run again")
-
+        publish_version(self.spark, staged, self.versions, version)

@@ -5,7 +5,16 @@ from __future__ import annotations
 import datetime
 import glob
 
-from cartograph.plans.maintenance import erase_clients, move_to_release, write_day_partitions
+from pyspark.sql import functions as F
+
+from cartograph.plans.maintenance import (
+    erase_clients,
+    merge_day_counts,
+    merged_days,
+    move_to_release,
+    running_totals,
+    write_day_partitions,
+)
 
 DAY = datetime.date(2019, 3, 29)
 
@@ -38,3 +47,23 @@ def test_purchases_move_to_the_countries_of_a_new_lookup(spark, scratch):
     assert sorted((r["client_ip_number"], r["country_name"]) for r in after.collect()) == [
         (5, "Alphaland"), (15, "Betaland"), (15, "Betaland"), (99, None)]
     assert move_to_release(spark, f"{scratch}/t", stored.schema, ranges).count() == 0
+
+
+def test_merged_again_a_day_replaces_its_share(spark, scratch):
+    days = [DAY + datetime.timedelta(days=i) for i in range(4)]
+    schema = "product_category string, product_name string, purchase_date date"
+    rows = [("office", "pen", days[0])] * 2 + [("office", "pen", days[1]), ("food", "tea", days[1]), ("food", None, days[1]), ("food", "jam", None)]
+    landed = spark.createDataFrame(rows, schema)
+    for merged in ([days[0]], [days[1]], [days[1]], days[2:3]):
+        merge_day_counts(landed, f"{scratch}/t", merged)
+
+    def totals():
+        return {(r[0], r[1]): (r[2], r[3]) for r in running_totals(spark, f"{scratch}/t").collect()}
+
+    assert totals() == {("office", "pen"): (3, days[1]), ("food", "tea"): (1, days[1])}
+    assert sorted(r[0] for r in merged_days(spark, f"{scratch}/t").collect()) == days[:3]
+    # The second day has lost all its purchases.
+    merge_day_counts(landed.where(F.col("purchase_date") != days[1]), f"{scratch}/t", [days[1]])
+    assert totals() == {("office", "pen"): (2, days[0])}
+    merge_day_counts(landed.union(spark.createDataFrame([("food", "tea", days[3])], schema)), f"{scratch}/t", days)
+    assert totals() == {("office", "pen"): (3, days[1]), ("food", "tea"): (2, days[3])}

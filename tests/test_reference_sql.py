@@ -54,6 +54,8 @@ CASES = {
     "category_price_stats": (jobs.category_price_stats, R.CATEGORY_PRICE_STATS_SQL),
     "product_catalog": (jobs.product_catalog, R.PRODUCT_CATALOG_SQL),
     "products_bought_together": (jobs.products_bought_together, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "buyer_retention": (jobs.buyer_retention, R.BUYER_RETENTION_SQL),
+    "disjoint_country_ranges": (jobs.disjoint_country_ranges, R.DISJOINT_COUNTRIES_SQL),
     "purchase_sessions": (jobs.purchase_sessions, R.PURCHASE_SESSIONS_SQL),
     "hourly_purchase_profile": (jobs.hourly_purchase_profile, R.HOURLY_PROFILE_SQL),
 }
