@@ -378,3 +378,6 @@ o AS (SELECT *, CASE WHEN lag(end_ip) OVER w + 1 = start_ip AND lag(country_name
       FROM held WHERE rn = 1 WINDOW w AS (ORDER BY start_ip)),
 runs AS (SELECT *, sum(new) OVER (ORDER BY start_ip) AS run FROM o)
 SELECT min(start_ip)::BIGINT AS start_ip, max(end_ip)::BIGINT AS end_ip, country_name FROM runs GROUP BY run, country_name"""
+
+REPORT_DATABASE_SQL = f"""SELECT *, coalesce(length(product_category), 0) <= 50 AND coalesce(length(product_name), 0) <= 50
+  AND coalesce(length(country_name), 0) <= 50 AS stored FROM ({NIGHTLY_REPORTS_SQL})"""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from cartograph.cli import main
 from cartograph.plans import jobs
-from cartograph.plans.publish import Target, publish, run_reports
+from cartograph.plans.publish import Target, publish, publish_database, run_reports
 from cartograph.sinks.files import read_report
+from cartograph.sinks.jdbc import read_jdbc, replace_rows
 from cartograph.sources.tables import shop_tables
 
 
@@ -117,3 +119,19 @@ def test_broken_blocks_leave_the_other_reports(spark, data_root, scratch):
     spark.read.parquet(f"{data_root}/sf0.001/purchase_events.parquet").write.parquet(f"{data}/purchase_events.parquet")
     done, failed = run_reports(shop_tables(spark, data), f"{scratch}/out")
     assert set(done) == {"categories", "products"} and set(failed) == {"countries"}
+
+
+def test_a_load_that_fails_leaves_the_rows_of_all_tables(spark, data_root, scratch):
+    url = f"jdbc:derby:memory:switch_{uuid.uuid4().hex[:8]};create=true"
+    shop = shop_tables(spark, f"{data_root}/sf0.001")
+    before = Counter(map(tuple, publish_database(shop, url, f"{scratch}/rejects").collect()))
+    assert {r[-1] for r in before} >= {True} and sum(before.values()) > 30
+    schema = "row_key string, country_name string, money_spending decimal(22,2)"
+    good = spark.createDataFrame([("k", "office", 1)], "row_key string, product_category string, purchase_count long")
+    # Made-up rows that repeat a key: the second table cannot take them.
+    twice = spark.createDataFrame([("k", "Alphaland", Decimal("1.50")), ("k", "Betaland", Decimal("2.00"))], schema)
+    with pytest.raises(Exception, match="duplicate key"):
+        replace_rows({"categories": good, "countries": twice}, url)
+    assert Counter(map(tuple, publish_database(shop, url, f"{scratch}/rejects").collect())) == before
+    replace_rows({"categories": good}, url)
+    assert read_jdbc(spark, url, "categories").count() == 1
