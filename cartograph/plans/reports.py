@@ -29,7 +29,12 @@ def category_counts(purchases: DataFrame) -> DataFrame:
 
 def top_categories(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The k categories with most rows; ties by category name."""
-    return top_k(category_counts(purchases), [F.col("purchase_count").desc(), F.col("product_category").asc()], k)
+    return top_of_counts(category_counts(purchases), k)
+
+
+def top_of_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k categories with the largest ``purchase_count``; ties by category name."""
+    return top_k(counts, [F.col("purchase_count").desc(), F.col("product_category").asc()], k)
 
 
 def product_counts(purchases: DataFrame, count_col: str | None = None) -> DataFrame:

@@ -5,13 +5,15 @@ and the list of the ones that they replace into one new folder of
 ``versions``, which appears by a single rename.  Readers take every landed
 file that no version has replaced, and the files of the versions: they see all
 days before the rewrite or all after it, and never miss a row landed
-meanwhile.  Nothing is deleted.
+meanwhile.  Old days can leave the table the same way.  Nothing is deleted.
 
 The store must rename folders as one step, as HDFS and local disks do.
 """
 
 from __future__ import annotations
 
+import datetime
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -23,14 +25,20 @@ from pyspark.sql.types import StructType
 from cartograph.operators.sizing import bounded_broadcast
 
 MAX_BROADCAST_FILES = 1_000_000
+DAY_FOLDER = re.compile(r"/purchase_date=(\d{4}-\d\d-\d\d)/[^/]*$")
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Number of the latest folder ``version-<n>`` below ``root``; 0 when there is none."""
+def versions_with(spark: SparkSession, root: str, part: str) -> list[int]:
+    """Numbers of the folders ``version-<n>`` below ``root`` that hold a folder ``part``, in order."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     store = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = store.globStatus(path(f"{root}/version-*")) or []
-    return max((int(f.getPath().getName().split("-")[1]) for f in found), default=0)
+    found = store.globStatus(path(f"{root}/version-*/{part}")) or []
+    return sorted(int(f.getPath().getParent().getName().split("-")[1]) for f in found)
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Number of the latest folder ``version-<n>`` below ``root``; 0 when there is none."""
+    return max(versions_with(spark, root, "*"), default=0)
 
 
 def publish_version(spark: SparkSession, staged: str, root: str, version: int) -> None:
@@ -59,15 +67,29 @@ class DayTable:
                 raise
             return []  # nothing has landed yet
 
-    def files(self) -> dict[str, list[str]]:
-        """The files that make up the table now, by the folder that their day folders lie in."""
+    def files(self, before: datetime.date | None = None) -> dict[str, list[str]]:
+        """The files that make up the table now, by the folder that their day folders lie in.
+
+        With ``before``, only those of earlier days; undated rows have no day.
+        """
         live, version = {self.landed: self._files(self.landed)}, self.version()
         if version:
-            latest = f"{self.versions}/version-{version}"
-            replaced = {r[0] for r in self.spark.read.parquet(f"{latest}/replaced").toLocalIterator()}
-            live = {self.landed: [f for f in live[self.landed] if f not in replaced], f"{latest}/rows": self._files(f"{latest}/rows")}
+            # A rewrite takes in the whole table, so only the latest one's rows are in use.
+            for latest in [n for n in versions_with(self.spark, self.versions, "rows") if n <= version][-1:]:
+                live[f"{self.versions}/version-{latest}/rows"] = self._files(f"{self.versions}/version-{latest}/rows")
+            replaced = {r[0] for r in self.replaced_files().toLocalIterator()}
+            live = {folder: [f for f in found if f not in replaced] for folder, found in live.items()}
+        if before:
+            live = {folder: [f for f in found if (day := DAY_FOLDER.search(f)) and datetime.date.fromisoformat(day[1]) < before]
+                    for folder, found in live.items()}
         return live
 
+    def replaced_files(self) -> DataFrame:
+        """``file``: every file that is no longer part of the table."""
+        version = self.version()
+        return (self.spark.read.schema("file string").parquet(f"{self.versions}/version-{version}/replaced") if version
+                else self.spark.createDataFrame([], "file string"))
+
     def _rows(self, files: dict[str, list[str]]) -> DataFrame:
         """Rows of the given files, with ``_file`` and ``_at``, the place of the row in it."""
         rows = self.spark.createDataFrame([], self.schema).withColumns(
@@ -78,9 +100,9 @@ class DayTable:
                 rows = rows.union(part.select(*self.schema.names, "_metadata.file_path", "_metadata.row_index"))
         return rows
 
-    def read(self) -> DataFrame:
-        """The rows of the table as it is now."""
-        return self._rows(self.files()).select(*self.schema.names)
+    def read(self, files: dict[str, list[str]] | None = None) -> DataFrame:
+        """The rows of the table as it is now, or of some of its files."""
+        return self._rows(self.files() if files is None else files).select(*self.schema.names)
 
     def read_with_file_numbers(self) -> DataFrame:
         """The rows with ``file_number``, which numbers the files of each day from 1."""
@@ -113,7 +135,21 @@ class DayTable:
         # Each new file comes whole to one task; in order, only a day's last one can be smaller.
         (placed.repartition("purchase_date", "_number").sortWithinPartitions("purchase_date", "_number").select(*self.schema.names)
          .write.option("maxRecordsPerFile", rows_per_file).partitionBy("purchase_date").parquet(f"{staged}/rows"))
-        replaced = self.spark.createDataFrame([(f,) for f in files[self.landed]], "file string")
+        self._switch(staged, version, files)
+
+    def take_out(self, version: int, files: dict[str, list[str]], beside: dict[str, DataFrame]) -> None:
+        """Take whole files out of the table as it was at ``version``; the tables ``beside`` appear at the same moment."""
+        staged = f"{self.versions}/staged-{uuid.uuid4().hex}"
+        for name, rows in beside.items():
+            rows.write.parquet(f"{staged}/{name}")
+        self._switch(staged, version, files)
+
+    def stored_beside(self, name: str) -> list[str]:
+        """Folders of the tables that were stored under ``name`` as files were taken out."""
+        return [f"{self.versions}/version-{n}/{name}" for n in versions_with(self.spark, self.versions, name)]
+
+    def _switch(self, staged: str, version: int, files: dict[str, list[str]]) -> None:
+        replaced = self.spark.createDataFrame([(f,) for found in files.values() for f in found], "file string")
         if version:
             replaced = replaced.union(self.spark.read.parquet(f"{self.versions}/version-{version}/replaced"))
         replaced.write.parquet(f"{staged}/replaced")
