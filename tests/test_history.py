@@ -70,6 +70,17 @@ def purchases(day, n: int) -> list[tuple]:
     return odd + [(f"p{i % 5}", f"{i}.25", "2019-03-29T10:00:00", f"c{i % 3}", f"10.0.{i % 3}.{i * 37 % 256}", day) for i in range(n)]
 
 
+def test_new_nights_meet_the_ranges_once(spark, scratch, ranges, monkeypatch):
+    summarized = []
+    monkeypatch.setattr("cartograph.plans.history.summarize", lambda *given: summarized.append(1) or summarize(*given))
+    feed = spark.createDataFrame([(line("pen", "2.50", "office", "10.0.0.1"), "events.a.1.log", day) for day in DAYS],
+                                 "value string, sink_file string, arrival_date date")
+    run_nights(feed, ranges, f"{scratch}/store")
+    found = report_history(spark, f"{scratch}/store").where("report = 'countries'").collect()
+    assert {(r.run_date, float(r.money_spending)) for r in found} == {(day, 2.5 * (i + 1)) for i, day in enumerate(DAYS)}
+    assert len(summarized) == 1
+
+
 @pytest.mark.parametrize("compacted", [False, True])
 def test_archived_days_still_fill_the_reports(spark, scratch, ranges, compacted):
     schema = ", ".join(f"{c} string" for c in PURCHASE_FIELDS) + ", purchase_date date"
