@@ -79,7 +79,8 @@ def move_to_release(spark: SparkSession, path: str, schema: StructType, ranges:
     stored = spark.read.schema(schema).parquet(path).withColumnRenamed("country_name", "old_country")
     located = checkpointed(range_lookup(stored, ranges, "client_ip_number"))
     moved = located.where(~F.col("old_country").eqNullSafe(F.col("country_name")))
-    days = moved.select(F.col("purchase_date").alias("day")).distinct()
+    # One row a day: purchases are not dealt out by their day, which would bring a busy one to a single task.
+    days = F.broadcast(moved.select(F.col("purchase_date").alias("day")).distinct())
     changed = located.join(days, F.col("purchase_date").eqNullSafe(F.col("day")), "left_semi")
     write_day_partitions(changed.select(*schema.names), path, days_only=True)
     return moved.groupBy("old_country", F.col("country_name").alias("new_country")).agg(
