@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartograph.config import checkpointed
 from cartograph.operators.sizing import bounded_broadcast
 
 MAX_BROADCAST_FILES = 1_000_000
+#: Rows that a task rewrites when files are small, and the fewest tasks while there are as many files.
+ROWS_PER_TASK, MIN_TASKS = 1_000_000, 64
 DAY_FOLDER = re.compile(r"/purchase_date=(\d{4}-\d\d-\d\d)/[^/]*$")
 
 
@@ -107,8 +110,8 @@ class DayTable:
     def read_with_file_numbers(self) -> DataFrame:
         """The rows with ``file_number``, which numbers the files of each day from 1."""
         rows = self._rows(self.files())
-        numbers = rows.groupBy("purchase_date", F.col("_file").alias("of")).count().withColumn(
-            "file_number", F.row_number().over(Window.partitionBy("purchase_date").orderBy("of"))).select("of", "file_number")
+        numbers = checkpointed(rows.groupBy("purchase_date", F.col("_file").alias("of")).count().withColumn(
+            "file_number", F.row_number().over(Window.partitionBy("purchase_date").orderBy("of"))).select("of", "file_number"))
         return rows.join(bounded_broadcast(numbers, MAX_BROADCAST_FILES), F.col("_file") == F.col("of")).select(
             *self.schema.names, "file_number")
 
@@ -126,14 +129,19 @@ class DayTable:
         version, files = self.version(), self.files()
         rows = self._rows(files)
         before = Window.partitionBy("purchase_date").orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
-        # One row for each file.
-        offsets = rows.groupBy("purchase_date", F.col("_file").alias("of")).agg(F.count("*").alias("n")).select(
-            "of", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+        # One row for each file, and one for each day.
+        sizes = checkpointed(rows.groupBy("purchase_date", F.col("_file").alias("of")).agg(F.count("*").alias("n")))
+        days = sizes.groupBy(F.col("purchase_date").alias("day")).agg(F.sum("n").alias("rows"), F.ceil(F.sum("n") / rows_per_file).alias("new"))
+        total, new_files = days.agg(F.sum("rows"), F.sum("new")).first()
+        days = days.select("day", (F.sum("new").over(Window.orderBy("day")) - F.col("new")).alias("first"))
+        offsets = sizes.join(F.broadcast(days), F.col("purchase_date").eqNullSafe(F.col("day"))).select(
+            "of", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
         placed = rows.join(bounded_broadcast(offsets, MAX_BROADCAST_FILES), F.col("_file") == F.col("of")).withColumn(
-            "_number", F.floor((F.col("before") + F.col("_at")) / rows_per_file))
+            "_number", (F.col("first") + F.floor((F.col("before") + F.col("_at")) / rows_per_file)).cast("int"))
         staged = f"{self.versions}/staged-{uuid.uuid4().hex}"
-        # Each new file comes whole to one task; in order, only a day's last one can be smaller.
-        (placed.repartition("purchase_date", "_number").sortWithinPartitions("purchase_date", "_number").select(*self.schema.names)
+        # Each new file comes whole to one task, and a large one alone; in order, only a day's last one can be smaller.
+        tasks = max(1, min(new_files or 0, max(MIN_TASKS, (total or 0) // ROWS_PER_TASK)))
+        (placed.repartitionById(tasks, "_number").sortWithinPartitions("purchase_date", "_number").select(*self.schema.names)
          .write.option("maxRecordsPerFile", rows_per_file).partitionBy("purchase_date").parquet(f"{staged}/rows"))
         self._switch(staged, version, files)
 

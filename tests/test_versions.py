@@ -93,3 +93,15 @@ def test_files_of_a_target_size(spark, table):
     compact_days(table)
     assert rows_of(table.read_with_file_numbers().drop("file_number")) == Counter(purchases(3000))
     assert table.read_with_file_numbers().where("file_number > 1").count() == 0
+
+
+def test_a_task_rewrites_one_large_file(spark, table, monkeypatch):
+    rows = [(f"p{i}", i, DAY + datetime.timedelta(days=i % 12)) for i in range(1200)]
+    land(spark, table.landed, rows, 2)
+    monkeypatch.setattr("cartograph.sources.versions.ROWS_PER_TASK", 100)
+    table.compact(50)
+    assert rows_of(table.read()) == Counter(rows)
+    written = [f for folder, found in table.files().items() for f in found]
+    # The name of a file begins with the number of the task that wrote it.
+    tasks = Counter(f.rsplit("/part-", 1)[1].split("-")[0] for f in written)
+    assert len(written) == 24 and set(tasks.values()) == {1}
