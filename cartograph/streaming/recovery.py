@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from cartograph.config import checkpointed
 from cartograph.functions.parsing import event_date
-from cartograph.schemas import FEED_LINE
-from cartograph.streaming.feed import UNFINISHED_SUFFIX
+from cartograph.streaming.feed import UNFINISHED_SUFFIX, json_lines
+
+#: Lines in a file of recovered lines, which is read whole like an agent's.
+LINES_PER_FILE = 100_000
 
 
 def unfinished_lines(spark: SparkSession, spool: str) -> DataFrame:
@@ -25,8 +27,8 @@ def unfinished_lines(spark: SparkSession, spool: str) -> DataFrame:
 
     Lines are compared exactly.  A last line that was cut while it was written holds no value and is left out.
     """
-    lines = spark.read.schema(FEED_LINE).json(spool).where("value is not null").select(
-        "value", "arrived_at", F.col("_metadata.file_name").endswith(UNFINISHED_SUFFIX).alias("open"))
+    lines = json_lines(spark.read.format("binaryFile").load(spool)).where("value is not null").select(
+        "value", "arrived_at", F.col("file_name").endswith(UNFINISHED_SUFFIX).alias("open"))
     # One row a value: a line delivered a thousand times travels once from each task.
     seen = lines.groupBy("value").agg(F.min("arrived_at").alias("arrived_at"), F.bool_and("open").alias("open"))
     return seen.where("open").select("value", "arrived_at")
@@ -38,7 +40,8 @@ def hand_over(spark: SparkSession, spool: str, staging: str) -> DataFrame:
     ``staging`` is a folder that does not exist yet, in the same store as ``spool``.
     """
     lines = checkpointed(unfinished_lines(spark, spool))
-    lines.select("value", F.date_format("arrived_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("arrived_at")).write.json(staging)
+    lines.select("value", F.date_format("arrived_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("arrived_at")).write.option(
+        "maxRecordsPerFile", LINES_PER_FILE).json(staging)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     store = path(spool).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     run = uuid.uuid4().hex
