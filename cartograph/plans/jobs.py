purchase_lines: parse each feed line once

Symptom: purchase_lines spends most of its CPU time on splitting the same feed line again and again.
Evidence: The filter on corrupt lines was moved below the parse, where Spark repeats the split for every field that the filter tests; on 120,000 lines the parse took 2 s and the parse with the filter 20 s.
Fix: The corrupt mark is fenced before the filter, as address numbers already are, so the filter reads a finished column.
Effect: at 1 GB of input CPU 1751 -> 308 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 180 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9988 -> 1259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 400 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1742 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 155 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,7 @@ from cartograph.functions import (
     register_sql_functions,
     strip_quotes,
 )
+from cartograph.functions.ipv4 import fenced
 from cartograph.functions.text import iso_timestamp
 from cartograph.operators import sketches
 from cartograph.operators.ranges import coalesce_ranges, one_value_ranges, overlapping_pairs
@@ -323,7 +324,8 @@ def purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from cartograph.functions.text import csv_field
 
     parsed = shop_tables(spark, data_dir).feed.select(*parse_purchase_line("value"))
-    good = parsed.where(F.col("_corrupt_record").isNull())
+    # A filter on the plain column would move below the parse and split the line again for each field it tests.
+    good = fenced(parsed, ["_corrupt_record"]).where(F.col("_corrupt_record").isNull())
     fields = [
         csv_field("product_name"),
         csv_field(F.col("product_price").cast("string")),
