purchase_sessions: shuffle each purchase once

Symptom: purchase_sessions shuffles about ten times the size of the Parquet files that it reads.
Evidence: Over 5 million purchases 789 MB were written in seven exchanges: product names moved to group the purchases, to join the visits back and to count the distinct products.
Fix: The purchases of a client go to one task once, which orders them and adds up the visits; clients with more than 10,000 purchases, found by a count, keep the earlier steps that spread them over many tasks. The list of these clients is broadcast only while it has at most a million rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1401 -> 959 s, shuffle 7.91 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 50 -> 32 s, peak JVM execution memory of a task 638 -> 503 MB; at 6 GB of input CPU 5852 -> 3841 s, shuffle 49.03 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1176 -> 859 s, shuffle 7.84 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -9,8 +9,12 @@ from cartograph.config import checkpointed
 from cartograph.functions import parse_price, parse_timestamp
 from cartograph.functions.ipv4 import with_ipv4_number
 from cartograph.operators.partners import top_partners
+from cartograph.operators.sizing import bounded_broadcast
 from cartograph.schemas import MONEY
 
+#: Purchases of one client that a single task puts in order, at most.
+CLIENT_ROWS = 10_000
+MAX_BROADCAST_ROWS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -40,30 +44,56 @@ def product_catalog(purchases: DataFrame) -> DataFrame:
         "product_key", "product_name", "spellings", "category_key", "purchase_count", "first_date", "last_date")
 
 
-def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits of each client address: purchases at most ``gap_minutes`` after the one before.
-
-    Rows without a clean address or a time are left out.  Only the distinct
-    purchase times of an address are put in order, so a busy gateway costs a
-    task its minutes, not its purchases.
-    """
-    numbered = with_ipv4_number(purchases.select("product_name", "product_price", "purchase_timestamp", "client_ip"),
-                                "client_ip", "client_ip_number")
-    timed = numbered.select("client_ip_number", parse_timestamp("purchase_timestamp").alias("at"), "product_name",
-                            parse_price("product_price").alias("price")).where("client_ip_number is not null and at is not null")
-    moments = checkpointed(timed.groupBy("client_ip_number", "at", "product_name").agg(
-        F.count("*").alias("n"), F.sum("price").alias("spent")))
-
+def _with_session_start(times: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add ``session_start``, the first time of the visit that a client's time ``at`` belongs to."""
     order = Window.partitionBy("client_ip_number").orderBy("at")
     before = F.lag("at").over(order)
     follows = F.col("at") <= before + F.make_dt_interval(mins=F.lit(gap_minutes))
-    times = moments.select("client_ip_number", "at").distinct().withColumn("start", F.when(~F.coalesce(follows, F.lit(False)), F.col("at")))
-    visits = times.select("client_ip_number", "at", F.last("start", ignorenulls=True).over(order).alias("session_start"))
+    marked = times.withColumn("start", F.when(~F.coalesce(follows, F.lit(False)), F.col("at")))
+    return marked.withColumn("session_start", F.last("start", ignorenulls=True).over(order)).drop("start")
+
+
+def _sessions_by_client(timed: DataFrame, gap_minutes: int) -> DataFrame:
+    """Visits of clients whose purchases fit a task each: sent to it once, they are ordered and added up there."""
+    visit = Window.partitionBy("client_ip_number", "session_start")
+    by_product = visit.orderBy("product_name")
+    other_product = F.coalesce(F.col("product_name") != F.lag("product_name").over(by_product), F.col("product_name").isNotNull())
+    numbered = _with_session_start(timed, gap_minutes).select(
+        "*", other_product.alias("other_product"), F.row_number().over(by_product).alias("row"))
+    # Windows, as a distinct count would keep four hash tables of the task's rows.
+    return numbered.select(
+        "client_ip_number", "session_start", F.max("at").over(visit).alias("session_end"),
+        F.count("*").over(visit).alias("purchase_count"), F.count_if("other_product").over(visit).alias("distinct_products"),
+        F.sum("price").over(visit).cast(MONEY).alias("money_spending"), "row").where("row = 1").drop("row")
+
+
+def _sessions_by_moment(timed: DataFrame, gap_minutes: int) -> DataFrame:
+    """Visits of busy clients: only the distinct purchase times of a client are put in order by one task."""
+    moments = checkpointed(timed.groupBy("client_ip_number", "at", "product_name").agg(
+        F.count("*").alias("n"), F.sum("price").alias("spent")))
+    visits = _with_session_start(moments.select("client_ip_number", "at").distinct(), gap_minutes)
     return moments.join(visits, ["client_ip_number", "at"]).groupBy("client_ip_number", "session_start").agg(
         F.max("at").alias("session_end"), F.sum("n").alias("purchase_count"),
         F.count_distinct("product_name").alias("distinct_products"), F.sum("spent").cast(MONEY).alias("money_spending"))
 
 
+def purchase_sessions(purchases: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client address: purchases at most ``gap_minutes`` after the one before.
+
+    Rows without a clean address or a time are left out.  A client's purchases
+    are shuffled once, except those of clients with more than ``CLIENT_ROWS``:
+    a busy gateway costs a task its minutes, not its purchases.
+    """
+    numbered = with_ipv4_number(purchases.select("product_name", "product_price", "purchase_timestamp", "client_ip"),
+                                "client_ip", "client_ip_number")
+    timed = checkpointed(numbered.select("client_ip_number", parse_timestamp("purchase_timestamp").alias("at"), "product_name",
+                                         parse_price("product_price").alias("price")).where("client_ip_number is not null and at is not null"))
+    counts = timed.groupBy("client_ip_number").agg(F.count("*").alias("n"))
+    busy = bounded_broadcast(checkpointed(counts.where(F.col("n") > CLIENT_ROWS).select("client_ip_number")), MAX_BROADCAST_ROWS)
+    return _sessions_by_client(timed.join(busy, "client_ip_number", "left_anti"), gap_minutes).union(
+        _sessions_by_moment(timed.join(busy, "client_ip_number", "left_semi"), gap_minutes))
+
+
 def products_bought_together(purchases: DataFrame, k: int = 5) -> DataFrame:
     """For every product, the ``k`` products that most baskets hold with it.
 
